@@ -102,3 +102,59 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     order = Window.partitionBy("dataset_id").orderBy(F.col("value").desc(), "model_id")
     return scored.select("dataset_id", "model_id", "model_type", "metric", "value",
                          F.row_number().over(order).cast("int").alias("rank"), "n")
+
+
+# Reference SQL (DuckDB, tables as views under their names) -------------------
+
+def _scored_sql(tasks: str) -> str:
+    return f"""
+SELECT DISTINCT p.* FROM predictions p JOIN models m ON p.model_id = m.model_id
+JOIN datasets d ON m.dataset_id = d.dataset_id
+WHERE lower(trim(d.task)) IN ({tasks}) AND p.label IS NOT NULL AND p.prediction IS NOT NULL
+"""
+
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH s AS ({_scored_sql("'binary', 'multiclass'")}),
+c AS (SELECT model_id, count(*) AS n,
+        count_if(label <> 1 AND prediction <> 1) AS tn, count_if(label <> 1 AND prediction = 1) AS fp,
+        count_if(label = 1 AND prediction <> 1) AS fn, count_if(label = 1 AND prediction = 1) AS tp,
+        count_if(label = prediction) AS correct FROM s GROUP BY model_id),
+m AS (SELECT *, correct / n AS accuracy,
+        CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+        CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall FROM c)
+SELECT model_id, n, tn, fp, fn, tp, accuracy, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0
+            ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM m
+"""
+
+ACCURACY_SQL = f"SELECT model_id, n, accuracy FROM ({CLASSIFICATION_REPORT_SQL})"
+PRECISION_SQL = f"SELECT model_id, precision FROM ({CLASSIFICATION_REPORT_SQL})"
+RECALL_SQL = f"SELECT model_id, recall FROM ({CLASSIFICATION_REPORT_SQL})"
+F1_SQL = f"SELECT model_id, f1 FROM ({CLASSIFICATION_REPORT_SQL})"
+
+CONFUSION_MATRIX_SQL = f"""
+WITH s AS ({_scored_sql("'binary', 'multiclass'")}),
+c AS (SELECT model_id, label AS actual, prediction AS predicted, count(*) AS n FROM s GROUP BY ALL),
+k AS (SELECT model_id, actual AS c FROM c UNION SELECT model_id, predicted FROM c)
+SELECT a.model_id, a.c AS actual, b.c AS predicted, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM k a JOIN k b ON a.model_id = b.model_id
+LEFT JOIN c ON c.model_id = a.model_id AND c.actual = a.c AND c.predicted = b.c
+"""
+
+REGRESSION_REPORT_SQL = f"""
+WITH s AS ({_scored_sql("'regression'")})
+SELECT model_id, count(*) AS n,
+       CASE WHEN var_pop(label) = 0 OR min(label) = max(label) THEN 0.0
+            ELSE 1 - avg((label - prediction) ^ 2) / var_pop(label) END AS r2,
+       sqrt(avg((label - prediction) ^ 2)) AS rmse, avg(abs(label - prediction)) AS mae,
+       avg((label - prediction) ^ 2) AS mse
+FROM s GROUP BY model_id
+"""
+
+MSE_SQL = f"SELECT model_id, n, mse FROM ({REGRESSION_REPORT_SQL})"
+RMSE_SQL = f"SELECT model_id, rmse FROM ({REGRESSION_REPORT_SQL})"
+MAE_SQL = f"SELECT model_id, mae FROM ({REGRESSION_REPORT_SQL})"
+R2_SQL = f"SELECT model_id, r2 FROM ({REGRESSION_REPORT_SQL})"
+REGRESSION_METRICS_SQL = f"SELECT model_id, n, r2, rmse, mae FROM ({REGRESSION_REPORT_SQL})"

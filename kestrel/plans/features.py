@@ -166,3 +166,80 @@ def ordered_split(spark: SparkSession, data_dir: str, fraction: float = TRAIN_FR
     return ranked.select("dataset_id", "row_id",
                          (F.col("position") >= F.floor(F.col("_n") * F.lit(fraction)))
                          .alias("is_test"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) -------------------
+
+# One row per training row and feature position (0-based).
+FEATURE_CELLS_SQL = f"""
+SELECT dataset_id, row_id, CAST(j - 1 AS INTEGER) AS feature_idx, features[j] AS x
+FROM ({ingest.TRAINING_ROWS_SQL}) t, range(1, len(t.features) + 1) AS r(j)
+"""
+
+SCALER_SQL = f"""
+SELECT dataset_id, feature_idx, avg(x) AS mean,
+       CASE WHEN min(x) = max(x) THEN 1.0 ELSE stddev_pop(x) END AS std, count(*) AS n
+FROM ({FEATURE_CELLS_SQL}) GROUP BY dataset_id, feature_idx
+"""
+
+FEATURE_MEANS_SQL = f"""
+SELECT dataset_id, feature_idx, avg(x) AS mean, count(*) AS n
+FROM ({FEATURE_CELLS_SQL}) GROUP BY dataset_id, feature_idx
+"""
+
+VARIANCE_SQL = f"""
+SELECT dataset_id, feature_idx, CASE WHEN min(x) = max(x) THEN 0.0 ELSE var_pop(x) END AS variance
+FROM ({FEATURE_CELLS_SQL}) GROUP BY dataset_id, feature_idx
+"""
+
+FEATURE_STDDEVS_SQL = f"""
+WITH c AS ({FEATURE_CELLS_SQL}),
+m AS (SELECT dataset_id, feature_idx, avg(x) AS center FROM c GROUP BY ALL)
+SELECT dataset_id, feature_idx, sqrt(avg((x - center) * (x - center))) AS std
+FROM c JOIN m USING (dataset_id, feature_idx) GROUP BY dataset_id, feature_idx
+"""
+
+COVARIANCE_SQL = f"""
+WITH c AS ({FEATURE_CELLS_SQL}),
+m AS (SELECT dataset_id, feature_idx, avg(x) AS mu FROM c GROUP BY ALL),
+z AS (SELECT c.dataset_id, c.row_id, c.feature_idx, c.x - m.mu AS v
+      FROM c JOIN m USING (dataset_id, feature_idx))
+SELECT a.dataset_id, a.feature_idx AS i, b.feature_idx AS j, avg(a.v * b.v) AS covariance
+FROM z a JOIN z b ON a.dataset_id = b.dataset_id AND a.row_id = b.row_id
+ AND a.feature_idx <= b.feature_idx
+GROUP BY a.dataset_id, a.feature_idx, b.feature_idx
+"""
+
+SELECT_COLUMN_SQL = f"""
+SELECT dataset_id, row_id, features[1] AS value FROM ({ingest.TRAINING_ROWS_SQL})
+WHERE len(features) > 0
+"""
+
+# The hash uniform u(stream, id) of the splits.
+def hash_uniform_sql(stream: str, id_expr: str) -> str:
+    return (f"((('0x' || substr(md5('42:{stream}:' || CAST({id_expr} AS VARCHAR)), 1, 13))"
+            f"::BIGINT + 0.5) / 4503599627370496.0)")
+
+
+TRAIN_TEST_SPLIT_SQL = f"""
+WITH t AS (SELECT dataset_id, row_id, {hash_uniform_sql('split', 'row_id')} AS u
+           FROM ({ingest.TRAINING_ROWS_SQL})),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY u, row_id) - 1 AS pos,
+             count(*) OVER (PARTITION BY dataset_id) AS n FROM t)
+SELECT dataset_id, row_id, pos < floor(n * 0.2) AS is_test FROM r
+"""
+
+SHUFFLE_ROWS_SQL = f"""
+SELECT dataset_id, row_id,
+       row_number() OVER (PARTITION BY dataset_id
+                          ORDER BY {hash_uniform_sql('shuffle', 'row_id')}, row_id) - 1 AS position,
+       features, label
+FROM ({ingest.TRAINING_ROWS_SQL})
+"""
+
+ORDERED_SPLIT_SQL = f"""
+WITH r AS (SELECT dataset_id, row_id,
+             row_number() OVER (PARTITION BY dataset_id ORDER BY observed_at, row_id) - 1 AS pos,
+             count(*) OVER (PARTITION BY dataset_id) AS n FROM ({ingest.TRAINING_ROWS_SQL}))
+SELECT dataset_id, row_id, pos >= floor(n * 0.8) AS is_test FROM r
+"""

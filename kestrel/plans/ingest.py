@@ -168,3 +168,85 @@ def group_impurity(spark: SparkSession, data_dir: str) -> DataFrame:
                  .alias("majority_label"))
             .select("dataset_id", F.col("n").cast("bigint").alias("n"), "gini",
                     "majority_label"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) -------------------
+
+# The latest delivery per row_id and its number of distinct deliveries.
+CURRENT_ROWS_SQL = """
+WITH v AS (
+  SELECT row_id, count(DISTINCT ingested_at) AS n_versions, max(ingested_at) AS latest
+  FROM feature_rows GROUP BY row_id)
+SELECT DISTINCT ON (f.row_id) f.row_id, f.dataset_id, f.observed_at, f.ingested_at, f.source,
+       f.features, f.label, v.n_versions
+FROM feature_rows f JOIN v ON f.row_id = v.row_id AND f.ingested_at = v.latest
+ORDER BY f.row_id
+"""
+
+# Current rows with the first failing training check (null when clean).
+CHECKED_ROWS_SQL = f"""
+WITH cur AS ({CURRENT_ROWS_SQL}),
+ds AS (SELECT dataset_id, lower(trim(task)) AS task, n_features, n_classes FROM datasets)
+SELECT c.row_id, c.dataset_id, ds.task, c.observed_at, c.features, c.label,
+  CASE
+    WHEN ds.dataset_id IS NULL THEN 'unknown_dataset'
+    WHEN c.features IS NULL THEN 'null_features'
+    WHEN len(c.features) <> ds.n_features THEN 'wrong_width'
+    WHEN list_count(c.features) < len(c.features) THEN 'null_value'
+    WHEN len(list_filter(c.features, lambda x: isnan(x) OR isinf(x))) > 0 THEN 'non_finite'
+    WHEN c.label IS NULL AND ds.task <> 'clustering' THEN 'missing_label'
+    WHEN c.label IS NOT NULL AND (
+         (ds.task = 'binary' AND (isnan(c.label) OR c.label NOT IN (0.0, 1.0)))
+      OR (ds.task = 'multiclass' AND (isnan(c.label) OR isinf(c.label) OR ds.n_classes IS NULL
+          OR c.label <> floor(c.label) OR c.label < 0 OR c.label >= ds.n_classes))
+      OR (ds.task = 'regression' AND (isnan(c.label) OR isinf(c.label)))) THEN 'bad_label'
+  END AS reason
+FROM cur c LEFT JOIN ds ON c.dataset_id = ds.dataset_id
+"""
+
+QUARANTINE_SQL = f"""
+SELECT row_id, dataset_id, reason FROM ({CHECKED_ROWS_SQL}) WHERE reason IS NOT NULL
+"""
+
+TRAINING_ROWS_SQL = f"""
+SELECT row_id, dataset_id, task, observed_at, features,
+       CASE WHEN task = 'clustering' THEN NULL ELSE label END AS label
+FROM ({CHECKED_ROWS_SQL}) WHERE reason IS NULL
+"""
+
+# Earliest delivery per request_id with the first failing check, or 'accepted'.
+CHECKED_REQUESTS_SQL = """
+WITH kept AS (
+  SELECT DISTINCT ON (request_id) * FROM score_requests ORDER BY request_id, received_at)
+SELECT k.request_id, k.model_id, m.dataset_id, k.requested_at, k.received_at,
+  CASE
+    WHEN m.model_id IS NULL THEN 'unknown_model'
+    WHEN k.features IS NULL THEN 'null_features'
+    WHEN d.n_features IS NULL OR len(k.features) <> d.n_features THEN 'wrong_width'
+    WHEN list_count(k.features) < len(k.features)
+      OR len(list_filter(k.features, lambda x: isnan(x) OR isinf(x))) > 0 THEN 'bad_value'
+    ELSE 'accepted'
+  END AS status
+FROM kept k LEFT JOIN models m ON k.model_id = m.model_id
+LEFT JOIN datasets d ON m.dataset_id = d.dataset_id
+"""
+
+CLASS_BALANCE_SQL = f"""
+WITH c AS (
+  SELECT dataset_id, label, count(*) AS n FROM ({TRAINING_ROWS_SQL})
+  WHERE task IN ('binary', 'multiclass') GROUP BY dataset_id, label)
+SELECT dataset_id, label, n, n / sum(n) OVER (PARTITION BY dataset_id) AS share,
+       row_number() OVER (PARTITION BY dataset_id ORDER BY n DESC, label) = 1 AS is_majority
+FROM c
+"""
+
+GROUP_IMPURITY_SQL = f"""
+WITH c AS (
+  SELECT dataset_id, label, count(*) AS n FROM ({TRAINING_ROWS_SQL})
+  WHERE task IN ('binary', 'multiclass') GROUP BY dataset_id, label),
+t AS (SELECT dataset_id, sum(n) AS total FROM c GROUP BY dataset_id)
+SELECT c.dataset_id, CAST(t.total AS BIGINT) AS n,
+       1 - sum((c.n / t.total) * (c.n / t.total)) AS gini,
+       arg_min(c.label, (-c.n, c.label)) AS majority_label
+FROM c JOIN t USING (dataset_id) GROUP BY c.dataset_id, t.total
+"""

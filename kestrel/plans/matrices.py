@@ -112,3 +112,61 @@ def matrix_add(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_subtract(spark: SparkSession, data_dir: str) -> DataFrame:
     """A - B for every ordered pair of distinct valid matrices of the same shape."""
     return _cellwise(spark, data_dir, -1.0)
+
+
+# Reference SQL (DuckDB, tables as views under their names) -------------------
+
+MATRIX_VALIDATE_SQL = """
+WITH cells AS (SELECT DISTINCT * FROM matrix_cells),
+per_cell AS (SELECT matrix_id, i, j, count(DISTINCT v) AS nv, count_if(v IS NULL) AS nnull
+             FROM cells GROUP BY ALL),
+pm AS (SELECT matrix_id, count(*) AS n_cells, max(nv) > 1 AS conflict, max(nnull) > 0 AS has_null
+       FROM per_cell GROUP BY matrix_id),
+b AS (SELECT matrix_id, min(i) AS min_i, max(i) AS max_i, min(j) AS min_j, max(j) AS max_j,
+             count(*) AS distinct_rows FROM cells GROUP BY matrix_id),
+raw AS (SELECT matrix_id, count(*) AS nrows FROM matrix_cells GROUP BY matrix_id),
+ids AS (SELECT matrix_id FROM matrices UNION SELECT matrix_id FROM matrix_cells)
+SELECT ids.matrix_id, m.n_rows, m.n_cols, CAST(coalesce(pm.n_cells, 0) AS BIGINT) AS n_cells,
+       CAST(coalesce(raw.nrows - b.distinct_rows, 0) AS BIGINT) AS n_repeated,
+       CASE WHEN m.matrix_id IS NULL THEN 'no_shape'
+            WHEN b.min_i < 0 OR b.min_j < 0 OR b.max_i >= m.n_rows OR b.max_j >= m.n_cols
+              THEN 'out_of_shape'
+            WHEN pm.has_null THEN 'null_value'
+            WHEN pm.conflict THEN 'conflicting_value' END AS problem
+FROM ids LEFT JOIN matrices m USING (matrix_id) LEFT JOIN pm USING (matrix_id)
+LEFT JOIN b USING (matrix_id) LEFT JOIN raw USING (matrix_id)
+"""
+
+VALID_CELLS_SQL = f"""
+SELECT DISTINCT c.matrix_id, c.i, c.j, c.v FROM matrix_cells c
+JOIN ({MATRIX_VALIDATE_SQL}) v ON c.matrix_id = v.matrix_id WHERE v.problem IS NULL
+"""
+
+MATRIX_TRANSPOSE_SQL = f"SELECT matrix_id, j AS i, i AS j, v FROM ({VALID_CELLS_SQL})"
+
+MATRIX_MULTIPLY_SQL = f"""
+WITH c AS ({VALID_CELLS_SQL}),
+s AS (SELECT matrix_id, n_rows, n_cols FROM ({MATRIX_VALIDATE_SQL}) WHERE problem IS NULL)
+SELECT a.matrix_id AS left_id, b.matrix_id AS right_id, a.i, b.j, sum(a.v * b.v) AS v
+FROM s sa JOIN s sb ON sa.n_cols = sb.n_rows
+JOIN c a ON a.matrix_id = sa.matrix_id JOIN c b ON b.matrix_id = sb.matrix_id AND a.j = b.i
+GROUP BY a.matrix_id, b.matrix_id, a.i, b.j
+"""
+
+
+def _cellwise_sql(op: str) -> str:
+    return f"""
+WITH c AS ({VALID_CELLS_SQL}),
+s AS (SELECT matrix_id, n_rows, n_cols FROM ({MATRIX_VALIDATE_SQL}) WHERE problem IS NULL),
+p AS (SELECT sa.matrix_id AS left_id, sb.matrix_id AS right_id FROM s sa JOIN s sb
+      ON sa.n_rows = sb.n_rows AND sa.n_cols = sb.n_cols AND sa.matrix_id <> sb.matrix_id),
+k AS (SELECT p.left_id, p.right_id, c.i, c.j FROM p JOIN c ON c.matrix_id = p.left_id
+      UNION SELECT p.left_id, p.right_id, c.i, c.j FROM p JOIN c ON c.matrix_id = p.right_id)
+SELECT k.left_id, k.right_id, k.i, k.j, coalesce(a.v, 0.0) {op} coalesce(b.v, 0.0) AS v
+FROM k LEFT JOIN c a ON a.matrix_id = k.left_id AND a.i = k.i AND a.j = k.j
+LEFT JOIN c b ON b.matrix_id = k.right_id AND b.i = k.i AND b.j = k.j
+"""
+
+
+MATRIX_ADD_SQL = _cellwise_sql("+")
+MATRIX_SUBTRACT_SQL = _cellwise_sql("-")
