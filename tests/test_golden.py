@@ -221,3 +221,20 @@ def test_generator_sizes(spark):
     got = {r["dataset_id"]: r["count"] for r in sized_rows(spark, sizes).groupBy("dataset_id")
            .count().collect()}
     assert got == {1: 201, 2: 202, 3: 200}
+
+
+def test_tree_local_and_distributed_growth_agree(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for m in (1, 2):
+        for i in range(120):
+            # few distinct values per feature, so many candidate gains tie
+            x = [float(rng.integers(0, 4)), float(rng.integers(0, 3)), float(rng.integers(0, 5))]
+            y = float((x[0] + x[1] > 3) + (x[2] > 3)) if i % 7 else float(rng.integers(0, 3))
+            rows.append((m, m * 1000 + i, x, y))
+    df = spark.createDataFrame(rows, "model_id bigint, row_id bigint, features array<double>, "
+                                     "label double")
+    settings = {1: (4, 2), 2: (10, 10)}
+    distributed = tree.grow(df, settings, 3)
+    local = tree.grow_all(df, settings, 3)
+    assert sorted(distributed, key=str) == sorted(local, key=str)
