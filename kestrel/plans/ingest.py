@@ -112,7 +112,7 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery, version, validity and lateness counts per dataset."""
     ws = Workspace(spark, data_dir)
     fr = ws.table("feature_rows").select("dataset_id", "row_id", "ingested_at", "observed_at")
-    late = (F.col("ingested_at").cast("long") - F.col("observed_at").cast("long")) > 86400
+    late = (F.unix_micros("ingested_at") - F.unix_micros("observed_at")) > F.lit(86_400_000_000)
     versions = (fr.repartition("dataset_id", "row_id")
                 .groupBy("dataset_id", "row_id", "ingested_at")
                 .agg(F.count(F.lit(1)).alias("copies"), F.max(late.cast("int")).alias("late"),

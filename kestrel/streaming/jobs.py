@@ -189,8 +189,8 @@ def score_requests_stream_counts(spark: SparkSession, data_dir: str, source: str
                             _bucket("request_id").alias("bucket"))
              .write.mode("overwrite").partitionBy("batch", "bucket")
              .option("partitionOverwriteMode", "dynamic").parquet(seen_path))
-            late = (F.col("received_at").cast("long") - F.col("requested_at").cast("long")
-                    > LATE_SECONDS)
+            late = (F.unix_micros("received_at") - F.unix_micros("requested_at")
+                    > F.lit(LATE_SECONDS * 1_000_000))
             counts = (checked.filter(F.col("status") == "accepted")
                       .groupBy("model_id",
                                F.date_trunc("hour", "requested_at").alias("window_start"))
