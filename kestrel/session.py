@@ -3,7 +3,8 @@
 Every job in this library runs on an ordinary SparkSession. The settings
 below are the ones the jobs rely on: UTC timestamps, adaptive execution
 (runtime coalescing, skew-join splitting, broadcast conversion from measured
-sizes) and Arrow for the few grouped pandas steps.
+sizes), Arrow for the few grouped pandas steps, and the RocksDB state store
+for streaming state that grows with the number of rows.
 
 Intermediate tables (the current feature rows, the training set, fitted
 scalers and models) are written under the folder named by the session's
@@ -25,6 +26,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # streaming state (one entry per row_id or delivery) lives on disk, not in executor memory
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

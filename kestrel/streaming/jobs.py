@@ -5,10 +5,9 @@ checkpoint folder. The sinks are idempotent per micro-batch, so a batch
 that Spark re-runs after a failure (same batch id, same offsets) leaves the
 same result:
 
-* the feature-row upsert keeps every distinct delivery and the current row
-  per row_id in tables partitioned by a hash bucket of row_id; a batch
-  rewrites only its buckets, from a staging copy keyed by the batch id that
-  a re-run reuses;
+* the feature-row upsert keeps the current row per row_id in Spark's state
+  store and logs only the rows each batch changes, in a partition keyed by
+  the batch id that a re-run overwrites with the same rows;
 * request counts are written as per-batch increments keyed by batch id
   (overwritten on a re-run) next to the set of request ids already seen;
 * prediction metrics use Spark's own checkpointed dedupe and aggregation
@@ -22,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from kestrel.operators import cleaning, stats
 from kestrel.operators.cleaning import CLASSIFICATION_TASKS
@@ -64,49 +63,69 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-class CurrentTable:
-    """Upserts feature-row deliveries into the current-row table, batch by batch."""
+ROW_FIELDS = [c for c in cleaning.FEATURE_ROW_COLUMNS if c != "row_id"]
+CURRENT_COLUMNS = ["row_id", *ROW_FIELDS, "n_versions"]
 
-    def __init__(self, spark: SparkSession, folder: str, delivery_schema):
+
+def changed_current_rows(deliveries: DataFrame) -> DataFrame:
+    """The current row of every row_id a micro-batch changes (a stateful stream).
+
+    Spark's state store keeps one entry per distinct delivery (row_id,
+    ingested_at), so a replayed or repeated delivery is dropped, and one
+    aggregate per row_id: the latest delivery, the number of distinct
+    deliveries and every dataset the row_id has belonged to. In update mode
+    each batch emits only the row_ids whose aggregate changed, so the work
+    per batch grows with the batch, not with the table.
+    """
+    return (deliveries.dropDuplicates(["row_id", "ingested_at"])
+            .groupBy("row_id")
+            .agg(F.max_by(F.struct(*ROW_FIELDS), "ingested_at").alias("cur"),
+                 F.count(F.lit(1)).alias("n_versions"),
+                 F.collect_set("dataset_id").alias("dataset_ids"))
+            .select("row_id", *[F.col(f"cur.{c}").alias(c) for c in ROW_FIELDS],
+                    F.col("n_versions").cast("bigint").alias("n_versions"), "dataset_ids"))
+
+
+class ChangeLog:
+    """The current-row table kept as a log of changed rows, one partition per micro-batch.
+
+    A batch writes only the rows it changed, into its own ``batch=<id>``
+    partition; a batch that Spark re-runs after a failure restores the same
+    state and overwrites the same partition with the same rows. Reading folds
+    the log: per row_id, the row of its latest batch. Each row_id appears
+    once per batch that changed it, so the log stays close to the size of
+    the current table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.delivery_schema = StructType(list(delivery_schema.fields)).add("bucket", IntegerType())
-        self.deliveries = f"{self.folder}/deliveries"
-        self.current = f"{self.folder}/current"
-
-    def current_schema(self):
-        s = cleaning.current_feature_rows(
-            self.spark.createDataFrame([], self.delivery_schema)).schema
-        return s.add("bucket", IntegerType())
-
-    def merge(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Apply one micro-batch; returns the buckets it touched."""
-        spark = self.spark
-        stage = f"{self.folder}/_stage/batch={batch_id}"
-        if not _exists(spark, f"{stage}/current/_SUCCESS"):
-            batch = batch.withColumn("bucket", _bucket())
-            touched = [r[0] for r in batch.select("bucket").distinct().collect()]
-            if not touched:
-                return []
-            old = _read_or_empty(spark, self.deliveries, self.delivery_schema).filter(
-                F.col("bucket").isin(touched))
-            merged = (old.unionByName(batch.select(*old.columns))
-                      .dropDuplicates(["row_id", "ingested_at"]))
-            merged.write.mode("overwrite").parquet(f"{stage}/deliveries")
-            staged = spark.read.parquet(f"{stage}/deliveries")
-            cleaning.current_feature_rows(staged.drop("bucket")).withColumn(
-                "bucket", _bucket()).write.mode("overwrite").parquet(f"{stage}/current")
-        staged_deliveries = spark.read.parquet(f"{stage}/deliveries")
-        staged_current = spark.read.parquet(f"{stage}/current")
-        touched = [r[0] for r in staged_current.select("bucket").distinct().collect()]
-        (staged_deliveries.write.mode("overwrite").partitionBy("bucket")
-         .option("partitionOverwriteMode", "dynamic").parquet(self.deliveries))
-        (staged_current.write.mode("overwrite").partitionBy("bucket")
-         .option("partitionOverwriteMode", "dynamic").parquet(self.current))
-        return touched
-
-    def table(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.current, self.current_schema()).drop("bucket")
+        self.path = f"{folder.rstrip('/')}/changes"
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        (changed.withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").partitionBy("batch")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.path))
+
+    def log(self, row_schema) -> DataFrame:
+        schema = StructType(list(row_schema.fields)).add("batch", LongType())
+        return _read_or_empty(self.spark, self.path, schema)
+
+    def current(self, row_schema, log: DataFrame | None = None) -> DataFrame:
+        log = self.log(row_schema) if log is None else log
+        rest = [c for c in log.columns if c not in ("row_id", "batch")]
+        folded = log.groupBy("row_id").agg(F.max_by(F.struct(*rest), "batch").alias("cur"))
+        return folded.select("row_id", *[F.col(f"cur.{c}").alias(c) for c in rest])
+
+
+def _run_changes(spark: SparkSession, data_dir: str, folder: str, source: str | None,
+                 max_files: int | None, on_batch) -> DataFrame:
+    stream = read_stream(spark, data_dir, "feature_rows", source, max_files)
+    changes = changed_current_rows(stream)
+    q = (changes.writeStream.outputMode("update").foreachBatch(on_batch)
+         .option("checkpointLocation", f"{folder}/_checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return changes
 
 
 def feature_rows_stream_upsert(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -114,40 +133,36 @@ def feature_rows_stream_upsert(spark: SparkSession, data_dir: str, source: str |
                                ) -> DataFrame:
     """Stream deliveries into the current table (upsert by row_id); returns the table."""
     ws = Workspace(spark, data_dir)
-    folder = folder or ws.path("stream_current")
-    stream = read_stream(spark, data_dir, "feature_rows", source, max_files)
-    sink = CurrentTable(spark, folder, stream.schema)
-    q = (stream.writeStream.foreachBatch(lambda df, bid: sink.merge(df, bid))
-         .option("checkpointLocation", f"{folder}/_checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return sink.table().select("row_id", "dataset_id", "observed_at", "ingested_at", "source",
-                               "features", "label", "n_versions")
+    folder = (folder or ws.path("stream_current")).rstrip("/")
+    log = ChangeLog(spark, folder)
+    changes = _run_changes(spark, data_dir, folder, source, max_files,
+                           lambda df, bid: log.write(df, bid))
+    return log.current(changes.schema).select(*CURRENT_COLUMNS)
 
 
 def scaler_stream_update(spark: SparkSession, data_dir: str, source: str | None = None,
                          folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep per-dataset scaler statistics current as deliveries stream in.
 
-    After each batch's upsert, the statistics of the datasets whose rows the
-    batch touched are recomputed from the current table and rewritten.
+    After a batch's changed rows are logged, the statistics of every dataset
+    those row_ids belong or belonged to are recomputed from the folded
+    current rows of those datasets and rewritten (one partition per dataset).
     """
     ws = Workspace(spark, data_dir)
     folder = (folder or ws.path("stream_scaler")).rstrip("/")
     stats_path = f"{folder}/scaler"
     datasets = ws.table("datasets")
-    stream = read_stream(spark, data_dir, "feature_rows", source, max_files)
-    sink = CurrentTable(spark, folder, stream.schema)
+    log = ChangeLog(spark, folder)
 
     def on_batch(df: DataFrame, bid: int) -> None:
-        ids = [r[0] for r in df.select("dataset_id").distinct().collect()]
-        before = sink.table().join(df.select("row_id").distinct(), "row_id", "left_semi")
-        ids = sorted(set(ids) | {r[0] for r in before.select("dataset_id").distinct().collect()})
-        sink.merge(df, bid)
+        log.write(df, bid)
+        ids = sorted(r[0] for r in df.select(F.explode("dataset_ids")).distinct().collect())
         if not ids:
             return
-        cur = sink.table().filter(F.col("dataset_id").isin(ids))
-        clean = cleaning.clean_rows(cleaning.checked_rows(cur, datasets))
+        history = log.log(df.schema)
+        touched = history.filter(F.arrays_overlap("dataset_ids", F.array(*[F.lit(i) for i in ids])))
+        cur = log.current(df.schema, touched).filter(F.col("dataset_id").isin(ids))
+        clean = cleaning.clean_rows(cleaning.checked_rows(cur.select(*CURRENT_COLUMNS), datasets))
         fitted = stats.standard_scaler(stats.feature_summary(clean))
         present = spark.createDataFrame([(i,) for i in ids], "dataset_id bigint")
         # datasets left without clean rows get an empty partition replacing old statistics
@@ -159,10 +174,7 @@ def scaler_stream_update(spark: SparkSession, data_dir: str, source: str | None
         (out.write.mode("overwrite").partitionBy("dataset_id")
          .option("partitionOverwriteMode", "dynamic").parquet(stats_path))
 
-    q = (stream.writeStream.foreachBatch(on_batch)
-         .option("checkpointLocation", f"{folder}/_checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    _run_changes(spark, data_dir, folder, source, max_files, on_batch)
     schema = "feature_idx int, mean double, std double, n bigint, dataset_id bigint"
     return (_read_or_empty(spark, stats_path, schema).filter(F.col("feature_idx").isNotNull())
             .select("dataset_id", "feature_idx", "mean", "std", "n"))
