@@ -8,8 +8,8 @@ same result:
 * the feature-row upsert keeps the current row per row_id in Spark's state
   store and logs only the rows each batch changes, in a partition keyed by
   the batch id that a re-run overwrites with the same rows;
-* request counts are written as per-batch increments keyed by batch id
-  (overwritten on a re-run) next to the set of request ids already seen;
+* request counts keep the earliest delivery per request_id in the state
+  store and log each batch's checked requests under its batch id;
 * prediction metrics use Spark's own checkpointed dedupe and aggregation
   state.
 
@@ -28,7 +28,6 @@ from kestrel.operators.cleaning import CLASSIFICATION_TASKS
 from kestrel.plans.workspace import Workspace
 from kestrel.sources.tables import read_table
 
-BUCKETS = 64
 LATE_SECONDS = 3600
 
 
@@ -53,10 +52,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _bucket(col: str = "row_id"):
-    return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if _exists(spark, path):
         return spark.read.schema(schema).parquet(path)
@@ -180,48 +175,58 @@ def scaler_stream_update(spark: SparkSession, data_dir: str, source: str | None
             .select("dataset_id", "feature_idx", "mean", "std", "n"))
 
 
+def earliest_deliveries(requests: DataFrame) -> DataFrame:
+    """Per request_id its earliest delivery so far (a stateful stream).
+
+    The state store holds one aggregate per request_id; in update mode a
+    batch emits the request_ids it saw for the first time, or whose earliest
+    delivery moved, so a client retry arriving later changes nothing.
+    """
+    rest = [c for c in requests.columns if c != "request_id"]
+    return (requests.groupBy("request_id")
+            .agg(F.min_by(F.struct(*rest), "received_at").alias("r"))
+            .select("request_id", *[F.col(f"r.{c}").alias(c) for c in rest]))
+
+
 def score_requests_stream_counts(spark: SparkSession, data_dir: str, source: str | None = None,
                                  folder: str | None = None, max_files: int | None = None
                                  ) -> DataFrame:
-    """Distinct accepted requests per model and request hour, with late arrivals counted."""
+    """Distinct accepted requests per model and request hour, with late arrivals counted.
+
+    Each batch checks the requests whose earliest delivery it changed and
+    logs them in its own ``batch=<id>`` partition (a re-run overwrites it
+    with the same rows). The counts fold the log to the latest entry per
+    request_id and count the accepted ones.
+    """
     ws = Workspace(spark, data_dir)
     folder = (folder or ws.path("stream_request_counts")).rstrip("/")
-    seen_path, inc_path = f"{folder}/seen", f"{folder}/increments"
+    log_path = f"{folder}/checked"
     models, datasets = ws.table("models"), ws.table("datasets")
     stream = read_stream(spark, data_dir, "score_requests", source, max_files)
+    late = (F.unix_micros("received_at") - F.unix_micros("requested_at")
+            > F.lit(LATE_SECONDS * 1_000_000))
 
     def on_batch(df: DataFrame, bid: int) -> None:
-        first = cleaning.earliest_requests(df)
-        seen = _read_or_empty(spark, seen_path, "request_id bigint, batch bigint, bucket int")
-        seen = seen.filter(F.col("batch") != bid)
-        new = first.join(seen.select("request_id"), "request_id", "left_anti")
-        checked = cleaning.checked_requests(new, models, datasets).persist()
-        try:
-            (checked.select("request_id", F.lit(bid).cast("bigint").alias("batch"),
-                            _bucket("request_id").alias("bucket"))
-             .write.mode("overwrite").partitionBy("batch", "bucket")
-             .option("partitionOverwriteMode", "dynamic").parquet(seen_path))
-            late = (F.unix_micros("received_at") - F.unix_micros("requested_at")
-                    > F.lit(LATE_SECONDS * 1_000_000))
-            counts = (checked.filter(F.col("status") == "accepted")
-                      .groupBy("model_id",
-                               F.date_trunc("hour", "requested_at").alias("window_start"))
-                      .agg(F.count(F.lit(1)).alias("n_requests"),
-                           F.count_if(late).alias("n_late")))
-            (counts.withColumn("batch", F.lit(bid).cast("bigint")).write.mode("overwrite")
-             .partitionBy("batch").option("partitionOverwriteMode", "dynamic").parquet(inc_path))
-        finally:
-            checked.unpersist()
-
-    q = (stream.writeStream.foreachBatch(on_batch)
+        checked = cleaning.checked_requests(df, models, datasets)
+        (checked.select("request_id", "model_id", "status",
+                        F.date_trunc("hour", "requested_at").alias("window_start"),
+                        late.alias("late"), F.lit(bid).cast("bigint").alias("batch"))
+         .write.mode("overwrite").partitionBy("batch")
+         .option("partitionOverwriteMode", "dynamic").parquet(log_path))
+
+    q = (earliest_deliveries(stream).writeStream.outputMode("update").foreachBatch(on_batch)
          .option("checkpointLocation", f"{folder}/_checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    inc = _read_or_empty(spark, inc_path, "model_id bigint, window_start timestamp, "
-                                          "n_requests bigint, n_late bigint, batch bigint")
-    return inc.groupBy("model_id", "window_start").agg(
-        F.sum("n_requests").cast("bigint").alias("n_requests"),
-        F.sum("n_late").cast("bigint").alias("n_late"))
+    log = _read_or_empty(spark, log_path, "request_id bigint, model_id bigint, status string, "
+                                          "window_start timestamp, late boolean, batch bigint")
+    latest = (log.groupBy("request_id")
+              .agg(F.max_by(F.struct("model_id", "status", "window_start", "late"), "batch")
+                   .alias("r"))
+              .select("r.*"))
+    return (latest.filter(F.col("status") == "accepted")
+            .groupBy("model_id", "window_start")
+            .agg(F.count(F.lit(1)).alias("n_requests"), F.count_if("late").alias("n_late")))
 
 
 def prediction_stream_metrics(spark: SparkSession, data_dir: str, source: str | None = None,
