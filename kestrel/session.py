@@ -26,6 +26,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # generated methods above the JIT's 8,000-byte limit run interpreted; past this size
+    # Spark splits the stage instead (wide class-count and impurity projections hit it)
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # streaming state (one entry per row_id or delivery) lives on disk, not in executor memory
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
