@@ -57,7 +57,8 @@ def matrix_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side table of matrices left out of the algebra, with their problem."""
-    return _validation(Workspace(spark, data_dir)).filter(F.col("problem").isNotNull())
+    return _validation(Workspace(spark, data_dir)).filter(F.col("problem").isNotNull()).select(
+        "matrix_id", "n_rows", "n_cols", "n_cells", "problem")
 
 
 def valid_cells(ws: Workspace) -> tuple[DataFrame, DataFrame]:
@@ -137,6 +138,11 @@ FROM ids LEFT JOIN matrices m USING (matrix_id) LEFT JOIN pm USING (matrix_id)
 LEFT JOIN b USING (matrix_id) LEFT JOIN raw USING (matrix_id)
 """
 
+INVALID_MATRICES_SQL = f"""
+SELECT matrix_id, n_rows, n_cols, n_cells, problem FROM ({MATRIX_VALIDATE_SQL})
+WHERE problem IS NOT NULL
+"""
+
 VALID_CELLS_SQL = f"""
 SELECT DISTINCT c.matrix_id, c.i, c.j, c.v FROM matrix_cells c
 JOIN ({MATRIX_VALIDATE_SQL}) v ON c.matrix_id = v.matrix_id WHERE v.problem IS NULL

@@ -108,3 +108,16 @@ def test_matrix_add_symmetric(spark, sf001):
     swapped = add.select(F.col("right_id").alias("left_id"), F.col("left_id").alias("right_id"),
                          "i", "j", "v")
     assert add.exceptAll(swapped).count() == 0
+
+
+def test_csv_lines_are_loaded_or_quarantined(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/csv_lines.parquet")
+    data = (csv_text.parsed_lines(lines).filter(F.col("kind") == "data")
+            .select("file_name", "line_no"))
+    loaded = csv_files.csv_load_labeled(spark, sf001).select("file_name", "line_no")
+    rejected = csv_files.csv_quarantine(spark, sf001)
+    assert rejected.filter(F.col("reason").isNull()).count() == 0
+    assert loaded.join(rejected, ["file_name", "line_no"], "left_semi").count() == 0
+    both = loaded.unionByName(rejected.select("file_name", "line_no"))
+    assert both.count() == data.count()
+    assert both.exceptAll(data).count() == 0
