@@ -56,7 +56,7 @@ def regression_fits(ws: Workspace) -> dict:
     return ws.memo("regression_fits", compute)
 
 
-def _weights_of(ws: Workspace, kind: str) -> DataFrame:
+def regression_weights(ws: Workspace, kind: str) -> DataFrame:
     def build():
         settings = model_settings(ws, (kind,))
         fits = {m: f for m, (_, f) in regression_fits(ws).items() if m in settings}
@@ -66,17 +66,17 @@ def _weights_of(ws: Workspace, kind: str) -> DataFrame:
 
 def linear_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of every batch linear regression model, in standardized space."""
-    return _weights_of(Workspace(spark, data_dir), "linear")
+    return regression_weights(Workspace(spark, data_dir), "linear")
 
 
 def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of every batch ridge model (penalty in the gradient and the decay)."""
-    return _weights_of(Workspace(spark, data_dir), "ridge")
+    return regression_weights(Workspace(spark, data_dir), "ridge")
 
 
 def lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of every batch lasso model (sign penalty in the gradient plus decay)."""
-    return _weights_of(Workspace(spark, data_dir), "lasso")
+    return regression_weights(Workspace(spark, data_dir), "lasso")
 
 
 def regression_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def _weight_arrays(weights: DataFrame) -> DataFrame:
     return packed.select("model_id", F.col("t.weight").alias("wb"))
 
 
-def _score(ws: Workspace, weights: DataFrame) -> DataFrame:
+def scored_requests(ws: Workspace, weights: DataFrame) -> DataFrame:
     arrays = _weight_arrays(weights)
     reqs = ingest.scaled_requests(ws, arrays)
     return reqs.join(arrays, "model_id").withColumn("margin", linear.margin(F.col("z"), F.col("wb")))
@@ -105,9 +105,9 @@ def _score(ws: Workspace, weights: DataFrame) -> DataFrame:
 def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """w.z + b for accepted requests sent to fitted linear, ridge or lasso models."""
     ws = Workspace(spark, data_dir)
-    weights = _weights_of(ws, "linear").unionByName(_weights_of(ws, "ridge")).unionByName(
-        _weights_of(ws, "lasso"))
-    return _score(ws, weights).select("request_id", "model_id", F.col("margin").alias("prediction"))
+    weights = regression_weights(ws, "linear").unionByName(regression_weights(ws, "ridge")).unionByName(
+        regression_weights(ws, "lasso"))
+    return scored_requests(ws, weights).select("request_id", "model_id", F.col("margin").alias("prediction"))
 
 
 def logistic_training_rows(ws: Workspace, model_ids: dict) -> DataFrame:
@@ -134,14 +134,14 @@ def logistic_fits(ws: Workspace) -> dict:
     return ws.memo("logistic_fits", compute)
 
 
-def _logistic_weights(ws: Workspace) -> DataFrame:
+def logistic_weights(ws: Workspace) -> DataFrame:
     return ws.stored_rows("logistic_weights", lambda: linear.weight_rows(logistic_fits(ws)),
                           WEIGHT_SCHEMA)
 
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of every batch logistic regression model, in standardized space."""
-    return _logistic_weights(Workspace(spark, data_dir))
+    return logistic_weights(Workspace(spark, data_dir))
 
 
 def logistic_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def logistic_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-1 probability for accepted requests sent to fitted logistic models."""
     ws = Workspace(spark, data_dir)
-    return _score(ws, _logistic_weights(ws)).select(
+    return scored_requests(ws, logistic_weights(ws)).select(
         "request_id", "model_id", sigmoid(F.col("margin")).alias("probability"))
 
 
@@ -162,6 +162,6 @@ def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """1.0 when the class-1 probability is at least 0.5, else 0.0."""
     ws = Workspace(spark, data_dir)
     p = sigmoid(F.col("margin"))
-    return _score(ws, _logistic_weights(ws)).select(
+    return scored_requests(ws, logistic_weights(ws)).select(
         "request_id", "model_id", F.when(p >= 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
         .alias("prediction"))
