@@ -97,17 +97,21 @@ def _weight_arrays(weights: DataFrame) -> DataFrame:
 
 
 def scored_requests(ws: Workspace, weights: DataFrame) -> DataFrame:
+    """Accepted requests of the models in ``weights`` with ``margin`` = w.z + b."""
     arrays = _weight_arrays(weights)
     reqs = ingest.scaled_requests(ws, arrays)
-    return reqs.join(arrays, "model_id").withColumn("margin", linear.margin(F.col("z"), F.col("wb")))
+    return reqs.join(arrays, "model_id").withColumn(
+        "margin", linear.margin(F.col("z"), F.col("wb")))
 
 
 def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """w.z + b for accepted requests sent to fitted linear, ridge or lasso models."""
     ws = Workspace(spark, data_dir)
-    weights = regression_weights(ws, "linear").unionByName(regression_weights(ws, "ridge")).unionByName(
-        regression_weights(ws, "lasso"))
-    return scored_requests(ws, weights).select("request_id", "model_id", F.col("margin").alias("prediction"))
+    weights = (regression_weights(ws, "linear")
+               .unionByName(regression_weights(ws, "ridge"))
+               .unionByName(regression_weights(ws, "lasso")))
+    return scored_requests(ws, weights).select("request_id", "model_id",
+                                               F.col("margin").alias("prediction"))
 
 
 def logistic_training_rows(ws: Workspace, model_ids: dict) -> DataFrame:
