@@ -35,6 +35,10 @@ SESSION_SETTINGS = {
 }
 
 
+#: Scratch folders of local sessions without a configured one, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "kestrel") -> SparkSession:
     """A session with the settings the jobs expect (used by tests and tools)."""
@@ -72,11 +76,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not master.startswith("local") or master.startswith("local-cluster"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="kestrel-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="kestrel-ckpt-")
+        root = _LOCAL_ROOTS[app]
     try:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
