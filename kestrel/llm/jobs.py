@@ -12,9 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.containment import with_contained_items
+from kestrel.llm.dedup import near_duplicate_groups, numbered_rows
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.permutation import shuffled_shards
+from kestrel.llm.risk_control import apply_quality_rules
 from kestrel.llm.scratch import new_folder
+from kestrel.llm.site_quality import classify_sites
 from kestrel.llm.training_order import write_training_order
 from kestrel.sources.tables import read_table
 
@@ -44,4 +48,31 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents written as binary shards in training order; returns the index of slots."""
     return write_training_order(read_table(spark, data_dir, "documents"), tokenizer_file(),
                                 new_folder(spark, "training-order"))
-site_quality = near_duplicates = token_counts = personal_data = quality_rules = toxicity = benchmark_leaks = None
+
+def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document from its text, its source and its source's pages in its language."""
+    scored = classify_sites(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), ["source", "lang"])
+    return scored.toDF("doc_id", "evidence", "site_rate", "quality", "kept")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by a similarity of at least 0.8 over pairs of words; the smallest id is kept."""
+    rows = numbered_rows(read_table(spark, data_dir, "documents"), ["doc_id", "text"])
+    groups = near_duplicate_groups(rows, width=2)
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document, with cutoffs proven per language."""
+    judged = apply_quality_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the share of its five-word shingles there."""
+    found = with_contained_items(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
+    return (found.select("doc_id", F.explode("_items").alias("item"))
+            .select("doc_id", "item.item_id", (F.col("item.shared") / F.col("item.size")).alias("containment")))
+
+
+token_counts = personal_data = toxicity = None

@@ -116,12 +116,11 @@ def _split(row: int, data: np.ndarray, text_at: np.ndarray, fold_case: bool) ->
     return WordBlock(row, data, text_at, start, end, hashes, np.searchsorted(start, text_at))
 
 
-def shingles(block: WordBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed shingles of each text and the offsets of each text's part.
+def shingles_in_order(block: WordBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed shingles of each text in reading order, with the text of each.
 
     A shingle is ``width`` consecutive words. A text with fewer words has one
-    shingle, its whole word sequence; a text without words has none. The
-    hashes of a text are sorted.
+    shingle, its whole word sequence; a text without words has none.
     """
     n_words = np.diff(block.words_at)
     combined = np.zeros(len(block.hash), np.uint64)
@@ -133,14 +132,18 @@ def shingles(block: WordBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
     keys, owner = combined[whole], text[whole]
     short = np.flatnonzero((n_words > 0) & (n_words < width))
     if len(short):
-        parts = []
-        for i in short:
-            value = np.uint64(n_words[i])
-            for word in block.hash[block.words_at[i]:block.words_at[i + 1]]:
-                value = np.uint64((int(value) * int(step) + int(word)) % 2**64)
-            parts.append(value)
-        keys, owner = np.append(keys, np.array(parts, np.uint64)), np.append(owner, short)
-    keys = mix(keys)
+        values = n_words[short].astype(np.uint64)
+        for k in range(width - 1):
+            has = n_words[short] > k
+            values[has] = values[has] * step + block.hash[block.words_at[short[has]] + k]
+        place = np.searchsorted(owner, short)
+        keys, owner = np.insert(keys, place, values), np.insert(owner, place, short)
+    return mix(keys), owner
+
+
+def shingles(block: WordBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text, sorted, and the offsets of each text's part."""
+    keys, owner = shingles_in_order(block, width)
     order = np.lexsort((keys, owner))
     keys, owner = keys[order], owner[order]
     new = np.ones(len(keys), bool)
