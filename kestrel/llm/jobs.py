@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.containment import with_contained_items
 from kestrel.llm.dedup import near_duplicate_groups, numbered_rows
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.permutation import shuffled_shards
+from kestrel.llm.labelled_contacts import KINDS
+from kestrel.llm.personal_data import with_personal_data
 from kestrel.llm.risk_control import apply_quality_rules
 from kestrel.llm.scratch import new_folder
 from kestrel.llm.site_quality import classify_sites
+from kestrel.llm.token_counts import with_token_counts
+from kestrel.llm.toxicity import score_toxicity
 from kestrel.llm.training_order import write_training_order
 from kestrel.sources.tables import read_table
 
@@ -75,4 +79,27 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "item.item_id", (F.col("item.shared") / F.col("item.size")).alias("containment")))
 
 
-token_counts = personal_data = toxicity = None
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out for measuring it."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTF-8 bytes and tokens of every document, and whether it has more than 512 tokens."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return with_token_counts(docs, tokenizer_file()).withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, all spans, and a digest of the pattern matches."""
+    found = with_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("_spans", lambda s: ~s["kind"].startswith("likely_"))
+    counts = [F.size(F.filter("_spans", lambda s: s["kind"] == F.lit(kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("_spans")).alias("spans"))

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kestrel.llm.scratch import small_batches
 from kestrel.llm.words import WordBlock, mix, word_blocks
@@ -88,7 +89,7 @@ def text_counts(docs: DataFrame, keys: list[str], text: str = "text") -> DataFra
     """The ``keys`` columns of every row and ``_counts``, a struct of the COUNTS of its text (null: all 0)."""
     small_batches(docs.sparkSession)
     source = docs.select(*[F.col(k) for k in keys], F.col(text).cast("string").alias("_text"))
-    schema = source.drop("_text").schema.add("_counts", "struct<" + ",".join(f"{n}:bigint" for n in COUNTS) + ">")
+    schema = source.drop("_text").schema.add("_counts", StructType([StructField(n, LongType()) for n in COUNTS]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
