@@ -15,6 +15,7 @@ labelled texts, so no word list is needed and every language works alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from kestrel.llm.site_quality import fit_logistic
 from kestrel.llm.words import WordBlock, word_blocks
 
 LENGTH, DECAY = 4, 0.6
+REACH = 3  # two neighbours of a subsequence are at most so many places apart
 LEAST = 0.15  # weaker matches count as none
 LONGEST = 24  # longer words are compared in overlapping pieces of this length
 REMEMBERED = 1_000_000  # words whose result a task keeps
@@ -36,40 +38,52 @@ def _codes(strings: list[bytes], width: int) -> np.ndarray:
     return np.array(strings, f"S{width}").view(np.uint8).reshape(len(strings), width)
 
 
+def _earlier(ending: np.ndarray, axis: int) -> np.ndarray:
+    """Summed over the REACH places before each one, discounted for every place between."""
+    result, ending = np.zeros_like(ending), np.moveaxis(ending, axis, 1)
+    target = np.moveaxis(result, axis, 1)
+    for back in range(1, min(REACH, ending.shape[1] - 1) + 1):
+        target[:, back:] += np.float32(DECAY ** (back - 1)) * ending[:, :-back]
+    return result
+
+
 def kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Shared subsequences of each pair of rows; zero bytes are padding.
 
     A contiguous match counts 1, so skipped letters alone are discounted.
     """
     match = (left[:, :, None] == right[:, None, :]) & (left[:, :, None] > 0)
-    n, rows, columns = match.shape
     ending = match.astype(np.float32)  # weight of the subsequences that end at this pair of letters
     for _ in range(LENGTH - 1):
-        before = np.zeros((n, rows, columns), np.float32)  # summed over all earlier ends, discounted by distance
-        for i in range(1, rows):
-            line = np.zeros(n, np.float32)
-            for j in range(1, columns):
-                line = DECAY * line + ending[:, i - 1, j - 1]
-                before[:, i, j] = DECAY * before[:, i - 1, j] + line
-        ending = before * match
+        ending = _earlier(_earlier(ending, 1), 2) * match
     return ending.sum((1, 2))
 
 
+def letter_pairs(codes: np.ndarray) -> np.ndarray:
+    """A bitmap for each row: which letters follow which at most REACH places later."""
+    pairs = np.zeros((len(codes), 1024), bool)
+    rows = np.arange(len(codes))[:, None]
+    for back in range(1, REACH + 1):
+        first, second = codes[:, :-back], codes[:, back:]
+        place = (first & 31).astype(np.intp) * 32 + (second & 31)
+        pairs[rows, np.where((first > 0) & (second > 0), place, 0)] = True
+    pairs[:, 0] = False
+    return np.packbits(pairs, axis=1).view(np.uint64)
+
+
 class Landmarks:
     """Best matches of texts with the landmark strings."""
 
     def __init__(self, strings: list[bytes]):
         self.codes = _codes(strings, max(map(len, strings)))
         self.own = kernel(self.codes, self.codes)
-        self.letters = np.array([self._letters(s) for s in strings], np.uint32)
-        self.needed = np.array([LENGTH - (len(s) - len(set(s))) for s in strings])
+        self.pairs = letter_pairs(self.codes)
+        # a shared subsequence has at least this many different pairs of neighbours in common
+        self.needed = np.array([min(len({(a & 31, b & 31) for a, b in zip(part, part[1:]) if a & 31 or b & 31})
+                                    for part in combinations(s, LENGTH)) for s in strings])
         self.seen: set[int] = set()
         self.known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
-    @staticmethod
-    def _letters(string: bytes) -> int:
-        return sum(1 << bit for bit in {c & 31 for c in string})
-
     def gram(self) -> np.ndarray:
         """Kernel values between the landmarks, each 1 with itself."""
         n = len(self.codes)
@@ -78,10 +92,14 @@ class Landmarks:
 
     def matches(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word, landmark and value of every match of at least LEAST."""
-        masks = np.array([self._letters(w) for w in words], np.uint32)
-        # a shared subsequence needs enough shared letters
-        word, mark = np.nonzero(np.bitwise_count(masks[:, None] & self.letters) >= self.needed)
-        codes, values = _codes(words, LONGEST), np.zeros(len(word), np.float32)
+        codes = _codes(words, LONGEST)
+        shared = np.zeros((len(words), len(self.codes)), np.uint8)
+        for i in range(0, len(words), 20_000):
+            pairs = letter_pairs(codes[i:i + 20_000])
+            for part in range(pairs.shape[1]):
+                shared[i:i + 20_000] += np.bitwise_count(pairs[:, part, None] & self.pairs[:, part])
+        word, mark = np.nonzero(shared >= self.needed)
+        values = np.zeros(len(word), np.float32)
         for i in range(0, len(word), 20_000):
             part = slice(i, i + 20_000)
             width = max(1, int((codes[word[part]] > 0).sum(1).max()))
