@@ -31,6 +31,7 @@ LENGTH, DECAY = 4, 0.6
 REACH = 3  # two neighbours of a subsequence are at most so many places apart
 LEAST = 0.15  # weaker matches count as none
 LONGEST = 24  # longer words are compared in overlapping pieces of this length
+PAIRS = 2_000  # pairs whose kernel is computed at once, so that they fit the processor's cache
 REMEMBERED = 1_000_000  # words whose result a task keeps
 
 
@@ -38,12 +39,11 @@ def _codes(strings: list[bytes], width: int) -> np.ndarray:
     return np.array(strings, f"S{width}").view(np.uint8).reshape(len(strings), width)
 
 
-def _earlier(ending: np.ndarray, axis: int) -> np.ndarray:
-    """Summed over the REACH places before each one, discounted for every place between."""
-    result, ending = np.zeros_like(ending), np.moveaxis(ending, axis, 1)
-    target = np.moveaxis(result, axis, 1)
-    for back in range(1, min(REACH, ending.shape[1] - 1) + 1):
-        target[:, back:] += np.float32(DECAY ** (back - 1)) * ending[:, :-back]
+def _earlier(ending: np.ndarray) -> np.ndarray:
+    """Summed over the REACH places before each one along the first axis, discounted for every place between."""
+    result = np.zeros_like(ending)
+    for back in range(1, min(REACH, len(ending) - 1) + 1):
+        result[back:] += np.float32(DECAY ** (back - 1)) * ending[:-back]
     return result
 
 
@@ -52,11 +52,12 @@ def kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
     A contiguous match counts 1, so skipped letters alone are discounted.
     """
-    match = (left[:, :, None] == right[:, None, :]) & (left[:, :, None] > 0)
+    left, right = np.ascontiguousarray(left.T), np.ascontiguousarray(right.T)  # pairs along the last axis
+    match = (left[:, None] == right[None]) & (left[:, None] > 0)
     ending = match.astype(np.float32)  # weight of the subsequences that end at this pair of letters
     for _ in range(LENGTH - 1):
-        ending = _earlier(_earlier(ending, 1), 2) * match
-    return ending.sum((1, 2))
+        ending = _earlier(_earlier(ending).swapaxes(0, 1)).swapaxes(0, 1) * match
+    return ending.sum((0, 1))
 
 
 def letter_pairs(codes: np.ndarray) -> np.ndarray:
@@ -100,8 +101,8 @@ class Landmarks:
                 shared[i:i + 20_000] += np.bitwise_count(pairs[:, part, None] & self.pairs[:, part])
         word, mark = np.nonzero(shared >= self.needed)
         values = np.zeros(len(word), np.float32)
-        for i in range(0, len(word), 20_000):
-            part = slice(i, i + 20_000)
+        for i in range(0, len(word), PAIRS):
+            part = slice(i, i + PAIRS)
             width = max(1, int((codes[word[part]] > 0).sum(1).max()))
             values[part] = kernel(codes[word[part], :width], self.codes[mark[part]]) / self.own[mark[part]]
         strong = values >= LEAST
