@@ -8,6 +8,9 @@ Tables beside ``documents`` (``labels``, ``benchmark``) come from ``data_dir``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,28 +24,49 @@ from kestrel.llm.site_quality import classify_sites
 from kestrel.sources.tables import read_table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Give a stage's result the columns of its input, whatever their names.
+
+    Inside the stage, columns that no operator reads have neutral names, so
+    they never clash with those that operators add.
+    """
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        used = ("doc_id", "text", "lang", "source")
+        inside = docs.toDF(*[c if c in used else f"extra_{i}" for i, c in enumerate(docs.columns)])
+        return stage(spark, inside, data_dir).select(*inside.columns).toDF(*docs.columns)
+    return run_stage
+
+
+@keeps_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     judged = classify_sites(docs, read_table(spark, data_dir, "labels"), ["source", "lang"], carry=tuple(docs.columns))
-    return judged.where("_kept").select(*docs.columns)
+    return judged.where("_kept")
 
 
+@keeps_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of near-duplicates."""
     rows = numbered_rows(docs, docs.columns)
     first = near_duplicate_groups(rows).where("first").select("_row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    return rows.join(first, "_row", "left_semi")
 
 
+@keeps_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     searched = with_contained_items(docs, read_table(spark, data_dir, "benchmark"))
-    return searched.where(F.size("_items") == 0).select(*docs.columns)
+    return searched.where(F.size("_items") == 0)
 
 
+@keeps_columns
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    return with_personal_data(docs, replace=True).select(*docs.columns)
+    return with_personal_data(docs, replace=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

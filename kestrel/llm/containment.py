@@ -90,7 +90,8 @@ def with_contained_items(docs: DataFrame, items: DataFrame, item_id: str = "item
     shingles). A-Z are compared as a-z. An item of fewer than ``width`` words
     is one shingle and matches only a document that is just those words;
     items without words match nothing. Null texts contain nothing, and the
-    array is empty where nothing is found. All columns of ``docs`` are kept.
+    array is empty where nothing is found. All columns of
+    ``docs`` are kept, but one called ``_items`` is replaced.
 
     Items are sent to the tasks in blocks of about ITEM_BLOCK_BYTES of text,
     with one pass over the documents for each block.
@@ -100,7 +101,7 @@ def with_contained_items(docs: DataFrame, items: DataFrame, item_id: str = "item
     total = wanted.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     blocks = -(-total // ITEM_BLOCK_BYTES)
     found_type = "array<struct<item_id:bigint,shared:bigint,size:bigint>>"
-    result = docs.withColumn("_items", F.array().cast(found_type))
+    result = docs.drop("_items").withColumn("_items", F.array().cast(found_type))
     for number in range(blocks):
         part = wanted.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == number).distinct().collect()
         result = _search(result, [r.id for r in part], [r.text for r in part], text, width, threshold)

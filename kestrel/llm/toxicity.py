@@ -14,6 +14,7 @@ labelled texts, so no word list is needed and every language works alike.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -31,6 +32,7 @@ LENGTH, DECAY = 4, 0.6
 REACH = 3  # two neighbours of a subsequence are at most so many places apart
 LEAST = 0.15  # weaker matches count as none
 LONGEST = 24  # longer words are compared in overlapping pieces of this length
+PUNCTUATION = string.punctuation.encode()  # left out of words, so it hides no insult
 PAIRS = 2_000  # pairs whose kernel is computed at once, so that they fit the processor's cache
 REMEMBERED = 1_000_000  # words whose result a task keeps
 
@@ -117,7 +119,7 @@ class Landmarks:
         new = [(h, i) for h, i in zip(distinct.tolist(), first.tolist()) if h not in self.seen]
         pieces, owners = [], []
         for h, i in new:
-            word = block.data[block.start[i]:block.end[i]].tobytes().lower().strip(b"#*$%&|<>!?.,;:\"'()[]{}-_")
+            word = block.data[block.start[i]:block.end[i]].tobytes().lower().translate(None, PUNCTUATION)
             for at in range(0, max(1, len(word) - LONGEST // 2), LONGEST // 2):
                 if len(word) - at >= LENGTH:
                     pieces.append(word[at:at + LONGEST])
