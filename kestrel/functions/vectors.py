@@ -39,10 +39,11 @@ def norm(a) -> Column:
 
 
 def cosine_similarity(a, b, norm_a=None, norm_b=None) -> Column:
-    """(a . b) / (|a| |b|), exactly 0 when either norm is 0."""
+    """(a . b) / (|a| |b|) within [-1, 1], exactly 0 when either norm is 0."""
     na = norm(a) if norm_a is None else _c(norm_a)
     nb = norm(b) if norm_b is None else _c(norm_b)
-    return F.when((na == 0) | (nb == 0), F.lit(0.0)).otherwise(dot(a, b) / (na * nb))
+    return F.when((na == 0) | (nb == 0), F.lit(0.0)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot(a, b) / (na * nb))))
 
 
 def standardize(x, mean, std) -> Column:

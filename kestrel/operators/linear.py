@@ -179,6 +179,8 @@ def logistic_batch(rows: DataFrame, settings: dict, key: str = "model_id") -> di
                 f.bias = float(f.bias - s.lr * (g_b / n + s.lam * f.bias))
                 if not _finite(f.weights, f.bias):
                     f.diverged = True
+    for k in counts.keys() & fits.keys():  # a diverged model has no loss in its remaining epochs
+        fits[k].losses += [None] * (int(settings[k].epochs) - len(fits[k].losses))
     return fits
 
 

@@ -35,9 +35,11 @@ def feature_summary(rows: DataFrame, keys=("dataset_id",), vec: str = "features"
 
 def standard_scaler(summary: DataFrame) -> DataFrame:
     """Scaler state: mean and population deviation, exactly 1 for a constant feature."""
+    constant = F.col("min") == F.col("max")
     return summary.select(
-        "dataset_id", "feature_idx", "mean",
-        F.when(F.col("min") == F.col("max"), F.lit(1.0)).otherwise(F.col("std_pop")).alias("std"),
+        "dataset_id", "feature_idx",
+        F.when(constant, F.col("min")).otherwise(F.col("mean")).alias("mean"),
+        F.when(constant, F.lit(1.0)).otherwise(F.col("std_pop")).alias("std"),
         "n")
 
 
@@ -80,10 +82,14 @@ def zscores(rows: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def deviations_about(rows: DataFrame, centers: DataFrame | None = None) -> DataFrame:
-    """sqrt(mean((x - center)^2)) per dataset and feature; the mean is the default center."""
+    """sqrt(mean((x - center)^2)) per dataset and feature; the mean is the default center.
+
+    About its own mean a constant feature deviates by exactly 0.
+    """
     cells = feature_cells(rows)
     if centers is None:
-        centers = cells.groupBy("dataset_id", "feature_idx").agg(F.avg("x").alias("center"))
+        centers = cells.groupBy("dataset_id", "feature_idx").agg(
+            F.when(F.min("x") == F.max("x"), F.min("x")).otherwise(F.avg("x")).alias("center"))
     centers = centers.select("dataset_id", F.col("feature_idx").cast("int").alias("feature_idx"),
                              "center")
     cells = cells.withColumn("feature_idx", F.col("feature_idx").cast("int"))

@@ -3,7 +3,7 @@
 Many jobs start from the same derived tables: the current feature rows, the
 clean training set, the fitted scalers, the parsed model settings and the
 accepted scoring requests. A ``Workspace`` builds each of them once per
-session, writes it as Parquet under the session's checkpoint folder and
+session and state of the source tables, writes it as Parquet under the session's checkpoint folder and
 hands out the re-read table. Writing cuts lineage (a lost executor re-reads
 files instead of recomputing the ingest), and re-reading gives Catalyst
 file statistics to plan joins with.
@@ -31,22 +31,37 @@ class Workspace:
         self.data_dir = data_dir.rstrip("/")
         apply_settings(spark)
         digest = hashlib.sha1(self.data_dir.encode()).hexdigest()[:12]
-        self.folder = f"{run_folder(spark)}/{digest}"
+        self.root = f"{run_folder(spark)}/{digest}"
+        self.version = hashlib.sha1(repr(self._source_state()).encode()).hexdigest()[:12]
+        self.folder = f"{self.root}/{self.version}"
         self._app = spark.sparkContext.applicationId
 
+    def _source_state(self) -> list[tuple]:
+        """Name, modification time, bytes and file count of every source table."""
+        context = self.spark.sparkContext
+        pattern = context._jvm.org.apache.hadoop.fs.Path(f"{self.data_dir}/*.parquet")
+        files = pattern.getFileSystem(context._jsc.hadoopConfiguration())
+        state = []
+        for table in files.globStatus(pattern) or []:
+            content = files.getContentSummary(table.getPath())
+            state.append((table.getPath().getName(), table.getModificationTime(),
+                          content.getLength(), content.getFileCount()))
+        return state
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+        """A place for output that outlives changes of the source tables, such as a log."""
+        return f"{self.root}/{name}"
 
     def stored(self, name: str, build: Callable[[], DataFrame],
                partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``build()`` once under ``name`` and return the written table."""
-        key = (self._app, self.data_dir, name)
+        """Write ``build()`` once per state of the source tables and return the written table."""
+        key = (self._app, self.folder, name)
         path = _STORED.get(key)
         if path is None:
-            path = self.path(name)
+            path = f"{self.folder}/{name}"
             writer = build().write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
@@ -60,7 +75,7 @@ class Workspace:
 
     def memo(self, name: str, compute: Callable[[], object]):
         """Compute a small driver-side result once per session (fitted state)."""
-        key = (self._app, self.data_dir, name)
+        key = (self._app, self.folder, name)
         if key not in _MEMO:
             _MEMO[key] = compute()
         return _MEMO[key]

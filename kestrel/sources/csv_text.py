@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def _trimmed(text: Column) -> Column:
+    """Without leading and trailing white space of any kind, tabs included."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def _clean_field(f: Column) -> Column:
-    unquoted = F.regexp_replace(F.trim(f), r'^"(.*)"$', "$1")
-    return F.trim(unquoted)
+    return _trimmed(F.regexp_replace(_trimmed(f), r'^"(.*)"$', "$1"))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Per line: kind (header, skip, data), the cleaned fields and whether all are numbers."""
-    text = F.trim(F.regexp_replace(F.col("line"), r"\r$", ""))
+    text = _trimmed(F.col("line"))
     fields = F.transform(F.split(text, ","), _clean_field)
     first = F.element_at(fields, 1)
     kind = (F.when((text == "") | text.startswith("#"), F.lit("skip"))

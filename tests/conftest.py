@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -26,8 +25,6 @@ def data_root() -> str:
 def spark():
     from kestrel.session import build_session
     session = build_session(master="local[4]", shuffle_partitions=4, app_name="kestrel-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kestrel-tests-"))
     yield session
     session.stop()
 
