@@ -47,11 +47,17 @@ def signatures(keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def most_differing_bits(threshold: float) -> int:
-    """Bits in which sketches of sets at the threshold differ at most, by four standard deviations."""
-    similar = threshold - 4 * np.sqrt(threshold * (1 - threshold) / SAMPLES)
-    size = SKETCH_WORDS * 64
-    odd = size / 2 * (1 - (1 - 2 / size) ** (2 * SAMPLES * (1 - similar)))
-    return int(np.ceil(odd + 4 * np.sqrt(odd) / 2))
+    """Bits in which sketches of sets at the threshold differ at most, by four standard deviations.
+
+    Two sources of chance add up: how many samples differ, each flipping two
+    bits, and how many flips fall on the same bit.
+    """
+    size, flips = SKETCH_WORDS * 64, 2 * SAMPLES * (1 - threshold)
+    mean = size / 2 * (1 - (1 - 2 / size) ** flips)
+    samples = (1 - 2 / size) ** flips * 2 * np.sqrt(SAMPLES * threshold * (1 - threshold))
+    once, twice = (1 - 4 / size) ** flips, (1 - 2 / size) ** (2 * flips)
+    collisions = size / 4 * (1 - once) + size * (size - 1) / 4 * (once - twice)
+    return int(np.ceil(mean + 4 * np.sqrt(samples ** 2 + collisions)))
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
