@@ -160,8 +160,11 @@ def near_duplicate_groups(rows: DataFrame, width: int = 5, threshold: float = 0.
 
     # every member of a bucket meets its central members, at most one from each of CENTERS parts
     heads = (weighted.groupBy("band", F.pmod(F.xxhash64("node"), F.lit(CENTERS)).alias("part"))
-             .agg(F.max_by("node", F.struct("weight", "node")).alias("b")).drop("part"))
-    pairs = (weighted.join(heads, "band").where("node <> b")
+             .agg(F.max_by("node", F.struct("weight", "node")).alias("head"))
+             .groupBy("band").agg(F.collect_list("head").alias("heads")))
+    # a node shares many buckets with the same central members; meet each of them once
+    met = weighted.join(heads, "band").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("heads"))).alias("heads"))
+    pairs = (met.select("node", F.explode("heads").alias("b")).where("node <> b")
              .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct())
     sketches = nodes.select("node", "sketch", "size")
     seen = (pairs.join(sketches.toDF("a", "sketch_a", "size_a"), "a").join(sketches.toDF("b", "sketch_b", "size_b"), "b")
