@@ -158,19 +158,26 @@ def near_duplicate_groups(rows: DataFrame, width: int = 5, threshold: float = 0.
         union = F.size("set_of_a") + F.size("set_of_b") - both
         return pairs.join(a, "a").join(b, "b").where(both * 1_000_000 >= union * round(threshold * 1_000_000)).select("a", "b")
 
-    # every member of a bucket meets its central members, at most one from each of CENTERS parts
+    # every member of a bucket meets its central members, at most one from each of CENTERS parts,
+    # and each of them once however many buckets they share
     heads = (weighted.groupBy("band", F.pmod(F.xxhash64("node"), F.lit(CENTERS)).alias("part"))
-             .agg(F.max_by("node", F.struct("weight", "node")).alias("head"))
+             .agg(F.max(F.struct("weight", "node", (F.col("members") == 2).alias("only"))).alias("head"))
              .groupBy("band").agg(F.collect_list("head").alias("heads")))
-    # a node shares many buckets with the same central members; meet each of them once
     met = weighted.join(heads, "band").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("heads"))).alias("heads"))
-    pairs = (met.select("node", F.explode("heads").alias("b")).where("node <> b")
-             .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct())
     sketches = nodes.select("node", "sketch", "size")
-    seen = (pairs.join(sketches.toDF("a", "sketch_a", "size_a"), "a").join(sketches.toDF("b", "sketch_b", "size_b"), "b")
-            .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")))
-    differing = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    links = written(confirmed(seen.where(differing <= most_bits).select("a", "b")), "links")
+    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("head_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    near = (met.join(sketches, "node").select("node", "sketch", "size", F.explode("heads").alias("_head"))
+            .select("node", "sketch", "size", F.col("_head.node").alias("head"), "_head.weight", "_head.only").where("node <> head")
+            .join(sketches.toDF("head", "head_sketch", "head_size"), "head")
+            .where(F.least("size", "head_size") >= threshold * F.greatest("size", "head_size"))
+            .withColumn("bits", differing).where(F.col("bits") <= most_bits))
+    # the closest and the most central of them tie a node to its group; buckets of two are settled here
+    ties = near.groupBy("node").agg(F.array_union(
+        F.collect_set(F.when(F.col("only"), F.col("head"))),
+        F.array(F.min_by("head", F.struct("bits", "head")), F.max_by("head", F.struct("weight", "head")))).alias("heads"))
+    pairs = (ties.select("node", F.explode("heads").alias("head"))
+             .select(F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b")).distinct())
+    links = written(confirmed(pairs), "links")
     roots = components(links)
 
     # members still apart from their bucket's main component are compared with all others there
@@ -203,7 +210,7 @@ def near_duplicate_groups(rows: DataFrame, width: int = 5, threshold: float = 0.
     if not open_members.isEmpty():
         late = (apart.groupBy("band", "x", "y").cogroup(others.groupBy("other_band", "other_x", "other_y"))
                 .applyInPandas(compare, "a long, b long").distinct())
-        roots = components(links.union(confirmed(late)))
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(confirmed(late)))
 
     grouped = (described.join(nodes.select("set_a", "set_b", "node"), ["set_a", "set_b"], "left")
                .join(roots, "node", "left")
