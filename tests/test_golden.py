@@ -116,6 +116,44 @@ def test_svm_one_epoch():
     assert sgd.snapshot_epochs(25) == [2, 4, 6, 8, 10, 12, 14, 16, 18, 20, 22, 24, 25]
 
 
+def _training_rows(spark):
+    rng = np.random.default_rng(5)
+    z = rng.normal(size=(120, 2))
+    y = (z @ [1.5, -1.0] > 0).astype(float)
+    rows = [(m, i, [float(v) for v in z[i]], float(y[i])) for m in (1, 2) for i in range(len(z))]
+    return z, y, spark.createDataFrame(rows, "model_id long, row_id long, z array<double>, label double")
+
+
+def test_one_shard_follows_the_sequential_recurrence(spark):
+    z, y, rows = _training_rows(spark)
+    settings = {1: {"kind": "svm", "lr": 0.01, "lam": 0.01, "epochs": 5, "batch_size": 1},
+                2: {"kind": "linear", "lr": 0.05, "lam": 0.0, "epochs": 3, "batch_size": 120}}
+    fits = sgd.train_sharded(rows, settings, shards=1)
+    for epoch, w, b in sgd.run_svm(z, y, 0.01, 0.01, 5):
+        assert np.allclose([*fits[1, epoch][0], fits[1, epoch][1]], [*w, b])
+    w, b = np.zeros(2), 0.0
+    for _ in range(3):  # one batch of all rows: plain gradient descent
+        e = z @ w + b - y
+        w, b = w - 0.05 * (z.T @ e) / 120, b - 0.05 * e.mean()
+    assert np.allclose([*fits[2, 3][0], fits[2, 3][1]], [*w, b])
+
+
+def test_shards_start_every_turn_from_their_average(spark):
+    z, y, rows = _training_rows(spark)
+    settings = {1: {"kind": "svm", "lr": 0.01, "lam": 0.01, "epochs": 2, "batch_size": 1},
+                2: {"kind": "linear", "lr": 1e200, "lam": 0.0, "epochs": 4, "batch_size": 1}}
+    fits = sgd.train_sharded(rows, settings, shards=3)
+    u = hash_uniform(F.concat(F.lit("shard:"), F.col("model_id").cast("string")), F.col("row_id"))
+    shard = np.array([r[0] for r in rows.where("model_id = 1").orderBy("row_id").select(F.floor(u * 3)).collect()])
+    w, b = np.zeros(2), 0.0
+    for epoch in (1, 2):
+        parts = [(np.sum(shard == k), *sgd.run_svm(z[shard == k], y[shard == k], 0.01, 0.01, 1, w, b)[-1][1:]) for k in range(3)]
+        w, b = sum(n * v for n, v, _ in parts) / 120, sum(n * v for n, _, v in parts) / 120
+        assert np.allclose([*fits[1, epoch][0], fits[1, epoch][1]], [*w, b])
+        assert fits[1, epoch][3] == 3
+    assert [fits[2, e][2] for e in (1, 2, 3, 4)] == [True] * 4  # a diverged model still has every epoch
+
+
 def test_zero_model_predicts_one(spark):
     df = spark.createDataFrame([([0.3, -2.0],)], "z array<double>")
     m = df.select(linear.margin(F.col("z"), F.array(F.lit(0.0), F.lit(0.0), F.lit(0.0)))
