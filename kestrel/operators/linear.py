@@ -73,7 +73,7 @@ def regression_moments(rows: DataFrame, shifts: dict, key: str = "dataset_id") -
     y = F.col("label") - F.coalesce(F.element_at(shift_map, F.col(key)), F.lit(0.0))
     aug = rows.select(key, F.concat(F.col("z"), F.array(y, F.lit(1.0))).alias("v"))
     out: dict = {}
-    for r in pair_moments(aug, (key,), "v").collect():
+    for r in pair_moments(aug, key).collect():
         out.setdefault(r[key], []).append((r["i"], r["j"], r["s"]))
     moments = {}
     for k, cells in out.items():

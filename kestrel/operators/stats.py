@@ -11,6 +11,10 @@ dataset id (a broadcast join that Spark sizes from the stored table).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,21 +102,29 @@ def deviations_about(rows: DataFrame, centers: DataFrame | None = None) -> DataF
             .agg(F.sqrt(F.avg((F.col("x") - F.col("center")) ** 2)).alias("std")))
 
 
-def pair_moments(rows: DataFrame, keys=("dataset_id",), vec: str = "v") -> DataFrame:
+def pair_moments(rows: DataFrame, key: str = "dataset_id", vec: str = "v") -> DataFrame:
     """Sums of v_i * v_j for i <= j per key: the upper triangle of VᵀV.
 
-    Each row emits its d(d+1)/2 products; the partial aggregation keeps one
-    running sum per key and cell on every executor, so the shuffle carries
-    at most (executors x keys x d²) values whatever the row count.
+    Every task multiplies its vectors block by block and emits one triangle
+    per key, so the shuffle carries at most (tasks x keys x d²) values
+    whatever the row count. Vectors of one key have equal widths.
     """
-    first = rows.select(*keys, vec, F.posexplode(vec).alias("i", "vi"))
-    pairs = first.select(
-        *keys, "i", "vi",
-        F.posexplode(F.slice(F.col(vec), F.col("i") + 1, F.size(vec) - F.col("i"))).alias("o", "vj"))
-    return (pairs.groupBy(*keys, (F.col("i") + F.col("o")).cast("int").alias("j"),
-                          F.col("i").cast("int").alias("i"))
-            .agg(F.sum(F.col("vi") * F.col("vj")).alias("s"))
-            .select(*keys, "i", "j", "s"))
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict = {}
+        for batch in batches:
+            keys, vectors = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
+            for k in np.unique(keys):
+                own = vectors.filter(pa.array(keys == k))
+                v = own.flatten().to_numpy(zero_copy_only=False).reshape(len(own), -1)
+                sums[k] = sums.get(k, 0.0) + v.T @ v
+        for k, total in sums.items():
+            i, j = np.triu_indices(len(total))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(i), k)), pa.array(i.astype(np.int32)), pa.array(j.astype(np.int32)), pa.array(total[i, j])],
+                names=[key, "i", "j", "s"])
+
+    blocks = rows.select(F.col(key).cast("long"), vec).mapInArrow(multiply, f"{key} long, i int, j int, s double")
+    return blocks.groupBy(key, "i", "j").agg(F.sum("s").alias("s"))
 
 
 def centered_covariance(rows: DataFrame, summary: DataFrame) -> DataFrame:
