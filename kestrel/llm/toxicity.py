@@ -8,22 +8,27 @@ landmark the best match among the text's words counts. The Nyström method turns
 these values into coordinates in which a linear support vector machine is
 trained; a logistic curve turns its margin into a score.
 
-Landmarks are letter sequences that occur in many toxic and almost no other
+Landmarks are letter sequences that occur in toxic and almost no other
 labelled texts, so no word list is needed and every language works alike.
+Near copies of a text count as one, and landmarks are added until every word
+with such a sequence has one.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
 import string
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
+from kestrel.llm.dedup import near_duplicate_groups
 from kestrel.llm.scratch import small_batches, written
 from kestrel.llm.site_quality import fit_logistic
 from kestrel.llm.words import WordBlock, word_blocks
@@ -33,7 +38,7 @@ REACH = 3  # two neighbours of a subsequence are at most so many places apart
 LEAST = 0.15  # weaker matches count as none
 LONGEST = 24  # longer words are compared in overlapping pieces of this length
 PUNCTUATION = string.punctuation.encode()  # left out of words, so it hides no insult
-PAIRS = 2_000  # pairs whose kernel is computed at once, so that they fit the processor's cache
+WORDS = 20_000  # words compared at once, so that their arrays fit the processor's cache
 REMEMBERED = 1_000_000  # words whose result a task keeps
 
 
@@ -62,16 +67,17 @@ def kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return ending.sum((0, 1))
 
 
-def letter_pairs(codes: np.ndarray) -> np.ndarray:
-    """A bitmap for each row: which letters follow which at most REACH places later."""
-    pairs = np.zeros((len(codes), 1024), bool)
-    rows = np.arange(len(codes))[:, None]
-    for back in range(1, REACH + 1):
-        first, second = codes[:, :-back], codes[:, back:]
-        place = (first & 31).astype(np.intp) * 32 + (second & 31)
-        pairs[rows, np.where((first > 0) & (second > 0), place, 0)] = True
-    pairs[:, 0] = False
-    return np.packbits(pairs, axis=1).view(np.uint64)
+def subsequences(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """Word, four letters as one number, and weight of every subsequence that the kernel counts."""
+    letters = np.frombuffer(b"".join(words), np.uint8).astype(np.uint32)
+    owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    for steps in product(range(1, REACH + 1), repeat=LENGTH - 1):
+        n = max(0, len(letters) - sum(steps))
+        keys = letters[:n].copy()
+        for at in accumulate(steps):
+            keys = keys << np.uint32(8) | letters[at:at + n]
+        inside = owner[:n] == owner[len(owner) - n:]
+        yield owner[:n][inside], keys[inside], DECAY ** (sum(steps) - len(steps))
 
 
 class Landmarks:
@@ -80,35 +86,45 @@ class Landmarks:
     def __init__(self, strings: list[bytes]):
         self.codes = _codes(strings, max(map(len, strings)))
         self.own = kernel(self.codes, self.codes)
-        self.pairs = letter_pairs(self.codes)
-        # a shared subsequence has at least this many different pairs of neighbours in common
-        self.needed = np.array([min(len({(a & 31, b & 31) for a, b in zip(part, part[1:]) if a & 31 or b & 31})
-                                    for part in combinations(s, LENGTH)) for s in strings])
+        # the landmarks of each subsequence, so that a word costs the same however many landmarks there are
+        mark, key, weight = (np.concatenate(x) for x in zip(*((m, k, np.full(len(m), w)) for m, k, w in subsequences(strings))))
+        order = np.argsort(key, kind="stable")
+        self.mark, self.weight = mark[order], weight[order]
+        self.keys, self.first, self.count = np.unique(key[order], return_index=True, return_counts=True)
+        self.maybe = np.zeros(1 << 18, bool)
+        self.maybe[self._slot(self.keys)] = True
         self.seen: set[int] = set()
         self.known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
+    @staticmethod
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        return keys * np.uint32(0x9E3779B1) >> np.uint32(14)
+
     def gram(self) -> np.ndarray:
         """Kernel values between the landmarks, each 1 with itself."""
         n = len(self.codes)
-        a, b = np.divmod(np.arange(n * n), n)
-        return (kernel(self.codes[a], self.codes[b]) / np.sqrt(self.own[a] * self.own[b])).reshape(n, n)
+        return np.stack([kernel(np.repeat(self.codes[i:i + 1], n, 0), self.codes) / np.sqrt(self.own[i] * self.own) for i in range(n)])
 
     def matches(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word, landmark and value of every match of at least LEAST."""
-        codes = _codes(words, LONGEST)
-        shared = np.zeros((len(words), len(self.codes)), np.uint8)
-        for i in range(0, len(words), 20_000):
-            pairs = letter_pairs(codes[i:i + 20_000])
-            for part in range(pairs.shape[1]):
-                shared[i:i + 20_000] += np.bitwise_count(pairs[:, part, None] & self.pairs[:, part])
-        word, mark = np.nonzero(shared >= self.needed)
-        values = np.zeros(len(word), np.float32)
-        for i in range(0, len(word), PAIRS):
-            part = slice(i, i + PAIRS)
-            width = max(1, int((codes[word[part]] > 0).sum(1).max()))
-            values[part] = kernel(codes[word[part], :width], self.codes[mark[part]]) / self.own[mark[part]]
-        strong = values >= LEAST
-        return word[strong], mark[strong], np.minimum(values[strong], 1.0)
+        found = [(np.zeros(0, int), np.zeros(0))]
+        for i in range(0, len(words), WORDS):
+            pairs, parts = [], []
+            for word, key, weight in subsequences(words[i:i + WORDS]):
+                likely = self.maybe[self._slot(key)]
+                word, key = word[likely], key[likely]
+                place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+                same = self.keys[place] == key
+                word, place = word[same], place[same]
+                count = self.count[place]
+                entry = np.arange(count.sum()) + np.repeat(self.first[place] - np.cumsum(count) + count, count)
+                pairs.append((np.repeat(word, count) + i) * len(self.own) + self.mark[entry])
+                parts.append(weight * self.weight[entry])
+            pair, which = np.unique(np.concatenate(pairs), return_inverse=True)
+            value = np.bincount(which, np.concatenate(parts), len(pair)) / self.own[pair % len(self.own)]
+            found.append((pair[value >= LEAST], value[value >= LEAST]))
+        pair, value = (np.concatenate(x) for x in zip(*found))
+        return *np.divmod(pair, len(self.own)), np.minimum(value, 1.0).astype(np.float32)
 
     def best(self, block: WordBlock) -> np.ndarray:
         """For each text of a block, its best match with each landmark."""
@@ -135,9 +151,14 @@ class Landmarks:
         result = np.zeros((block.n_texts, len(self.codes)), np.float32)
         text = block.text_of_word
         found = np.array([h for h in distinct.tolist() if h in self.known], np.uint64)
-        for i in np.flatnonzero(np.isin(block.hash, found)):
-            marks, values = self.known[int(block.hash[i])]
-            np.maximum.at(result[text[i]], marks, values)
+        if len(found):
+            marks, values = zip(*(self.known[h] for h in found.tolist()))
+            sizes = np.array([len(m) for m in marks])
+            at = np.flatnonzero(np.isin(block.hash, found))
+            row, word = np.divmod(np.unique(text[at] * len(found) + np.searchsorted(found, block.hash[at])), len(found))
+            ends = np.cumsum(sizes[word])
+            place = np.arange(ends[-1]) + np.repeat(np.cumsum(sizes)[word] - ends, sizes[word])
+            np.maximum.at(result, (np.repeat(row, sizes[word]), np.concatenate(marks)[place]), np.concatenate(values)[place])
         # letters written apart are read as one word
         alone = np.append(np.insert(block.end - block.start == 1, 0, False), False)
         turns = np.flatnonzero(alone[1:] != alone[:-1]).reshape(-1, 2)
@@ -151,10 +172,13 @@ class Landmarks:
         return result
 
 
-def _best_matches(docs: DataFrame, strings: list[bytes]) -> DataFrame:
-    """The columns of ``docs`` but its last, the text, and ``_best``."""
+def _compared(docs: DataFrame, strings: list[bytes], weights: np.ndarray | None = None) -> DataFrame:
+    """The columns of ``docs`` but its last, the text, and ``_best``: its best match with each landmark.
+
+    With ``weights``, one for each landmark and a bias, ``_best`` is their weighted sum.
+    """
     small_batches(docs.sparkSession)
-    schema = docs.drop(docs.columns[-1]).schema.add("_best", ArrayType(FloatType()))
+    schema = docs.drop(docs.columns[-1]).schema.add("_best", ArrayType(FloatType()) if weights is None else DoubleType())
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = Landmarks(strings)
@@ -163,33 +187,77 @@ def _best_matches(docs: DataFrame, strings: list[bytes]) -> DataFrame:
                 best = marks.best(block)
                 ends = np.arange(block.n_texts + 1, dtype=np.int32) * len(strings)
                 kept = [c.slice(block.first_text, block.n_texts) for c in batch.columns[:-1]]
-                yield pa.RecordBatch.from_arrays([*kept, pa.ListArray.from_arrays(pa.array(ends), pa.array(best.reshape(-1)))],
-                                                 names=schema.names)
+                result = (pa.ListArray.from_arrays(pa.array(ends), pa.array(best.reshape(-1))) if weights is None
+                          else pa.array((best * weights[:-1]).sum(1) + weights[-1]))
+                yield pa.RecordBatch.from_arrays([*kept, result], names=schema.names)
     return docs.mapInArrow(match, schema)
 
 
-def find_landmarks(sample: DataFrame, count: int) -> list[bytes]:
-    """Letter sequences of 4 to 6 letters that mark toxic texts; ``sample`` has text and label."""
+def _parts(word: str) -> set[str]:
+    return {word[i:i + n] for n in (4, 5, 6) for i in range(len(word) - n + 1)}
+
+
+def cover_words(words: dict[str, int], telling: dict[str, int]) -> list[str]:
+    """Telling sequences such that every word with one has a chosen one.
+
+    ``words`` has the number of toxic texts of each word, ``telling`` the
+    number of other texts of each sequence. The sequence that explains most
+    of what is still unexplained comes next; of about equal ones, the one in
+    the fewest other texts, then the longest.
+    """
+    inside = {word: _parts(word) & telling.keys() for word in words}
+    holders: dict[str, list[str]] = {part: [] for part in telling}
+    for word, parts in inside.items():
+        for part in parts:
+            holders[part].append(word)
+    gain = {part: sum(words[w] for w in held) for part, held in holders.items() if held}
+
+    def rank(part: str) -> tuple[int, int, int, str]:
+        return -round(8 * math.log(gain[part])), telling[part], -len(part), part
+
+    queue, chosen = [rank(part) for part in gain], []
+    heapq.heapify(queue)
+    while queue:
+        part = heapq.heappop(queue)[-1]
+        if gain[part] and queue and rank(part) > queue[0]:  # it explains less than when it was queued
+            heapq.heappush(queue, rank(part))
+        elif gain[part]:
+            chosen.append(part)
+            for word in holders[part]:
+                for other in inside.pop(word, ()):
+                    gain[other] -= words[word]
+    return chosen
+
+
+def find_landmarks(sample: DataFrame) -> list[bytes]:
+    """Letter sequences of 4 to 6 letters that mark toxic texts.
+
+    ``sample`` has text, label and ``copies``, which is equal for near copies
+    of one text; they count once.
+    """
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = (sample.select("label", F.explode(F.array_distinct(F.split(lower, r"[^\p{L}]+"))).alias("word"))
-             .where("length(word) >= 4").groupBy("word").agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b")))
+    toxic, other = (F.when(F.col("label") == k, F.col("copies")) for k in (1, 0))
+    words = written(sample.select("label", "copies", F.explode(F.array_distinct(F.split(lower, r"[^\p{L}]+"))).alias("word"))
+                    .where("length(word) >= 4").groupBy("word").agg(F.collect_set(toxic).alias("a"), F.collect_set(other).alias("b")), "toxicity-words")
 
     def parts(length: int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length("word") - length + 1, F.lit(1)))
         return F.transform(starts, lambda at: F.substring(F.col("word"), at, F.lit(length)))
 
-    sizes = sample.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
-    found = (words.select("a", "b", F.explode(F.array_distinct(F.concat(parts(4), parts(5), parts(6)))).alias("part")).groupBy("part")
-             .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-             .where((F.col("a") >= 3) & (F.col("a") / sizes[0] >= 20 * (F.col("b") + 0.25) / sizes[1]))
-             .orderBy(F.desc(F.round(F.log("a") * 8)), F.desc(F.length("part")), "part").limit(40 * count).collect())
-    chosen, covered = [], set()
-    for row in found:  # one landmark for each insult: overlapping sequences are skipped
-        grams = {row.part[i:i + 4] for i in range(len(row.part) - 3)}
-        if not grams & covered:
-            chosen.append(row.part.encode())
-            covered |= grams
-    return chosen[:count]
+    def is_telling(a: Column, b: Column) -> Column:
+        return (a >= 3) & (a / sizes[0] >= 20 * (b + 0.25) / sizes[1])
+
+    sizes = sample.agg(F.count_distinct(toxic), F.count_distinct(other)).first()
+    each = F.explode(F.array_distinct(F.concat(parts(4), parts(5), parts(6)))).alias("part")
+    # bounds on the numbers of texts leave few sequences whose texts have to be told apart
+    possible = (words.select(F.size("a").alias("a"), F.size("b").alias("b"), each).groupBy("part")
+                .agg(F.sum("a").alias("a"), F.max("b").alias("b")).where(is_telling(F.col("a"), F.col("b"))).select("part"))
+    held = written(words.select("word", "a", "b", each).join(possible, "part"), "toxicity-parts")
+    telling = (held.groupBy("part").agg(*[F.size(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in "ab"])
+               .where(is_telling(F.col("a"), F.col("b"))).select("part", "b"))
+    found = {row.part: row.b for row in telling.collect()}
+    counts = held.where(F.size("a") > 0).join(telling.select("part"), "part", "left_semi").select("word", F.size("a").alias("a")).distinct()
+    return [part.encode() for part in cover_words({row.word: row.a for row in counts.collect()}, found)]
 
 
 def fit_svm(x: np.ndarray, y: np.ndarray, cost: float = 1.0, steps: int = 30) -> np.ndarray:
@@ -207,8 +275,7 @@ def fit_svm(x: np.ndarray, y: np.ndarray, cost: float = 1.0, steps: int = 30) ->
     return weights
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, landmarks: int = 48,
-                   training_rows: int = 9000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, training_rows: int = 9000) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) for every document.
 
     Labels are learned only from rows of ``labels`` (``doc_id``, ``toxic``)
@@ -224,18 +291,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, landm
     ranked = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
               for k, n in ((1, training_rows // 3), (0, training_rows - training_rows // 3))]
     sample = written(docs.select("doc_id", "text").join(F.broadcast(ranked[0].union(ranked[1])), "doc_id")
-                     .select("label", "text"), "toxicity-sample")
+                     .select("label", "text", F.monotonically_increasing_id().alias("_row")), "toxicity-sample")
     share = sample.agg(F.avg("label")).first()[0] or 0.0
-    strings = find_landmarks(sample, landmarks) if 0 < share < 1 else []
+    strings = []
+    if 0 < share < 1:
+        # texts with nearly the same set of words are copies, whatever the order
+        copies = near_duplicate_groups(sample.select("_row", F.col("_row").alias("doc_id"), "text"), width=1)
+        strings = find_landmarks(sample.join(copies.select("_row", F.col("component_id").alias("copies")), "_row"))
     if not strings:
         return docs.select("doc_id", F.lit(float(share)).alias("score"))
 
-    rows = _best_matches(sample, strings).collect()
+    rows = _compared(sample.select("label", "text"), strings).collect()
     x, y = np.array([r._best for r in rows]), np.array([float(r.label) for r in rows])
     values, vectors = np.linalg.eigh(Landmarks(strings).gram())
     project = vectors / np.sqrt(np.maximum(values, 0.05))  # Nyström: the inverse root of the landmarks' kernel
     weights = fit_svm(x @ project, y)
     slope, shift = fit_logistic(((x @ project) @ weights[:-1] + weights[-1])[:, None], y, penalty=0.1)
     direct = project @ weights[:-1] * slope
-    margin = sum((F.col("_best")[i] * float(w) for i, w in enumerate(direct)), F.lit(float(weights[-1] * slope + shift)))
-    return _best_matches(docs.select("doc_id", "text"), strings).select("doc_id", (1 / (1 + F.exp(-margin))).alias("score"))
+    scored = _compared(docs.select("doc_id", "text"), strings, np.append(direct, weights[-1] * slope + shift))
+    return scored.select("doc_id", (1 / (1 + F.exp(-F.col("_best")))).alias("score"))

@@ -209,6 +209,21 @@ def test_insults_are_found_with_inserted_letters(spark, documents, no_documents)
     assert toxicity.score_toxicity(no_documents, labels, F.lit(True)).count() == 0
 
 
+def test_copies_of_one_toxic_text_do_not_hide_other_insults(spark):
+    """All words are made up; a third of the toxic texts are near copies of one with many rare words."""
+    draw = random.Random(8)
+    words = ["".join(draw.choice(["ta", "re", "mon", "li", "so"]) for _ in range(3)) for _ in range(3000)]
+    rare = ["".join(draw.choice("bcdfghjkpqvwxz") for _ in range(9)) for _ in range(300)]
+    insults = ["".join(draw.choice("bcdfghjkpqvwxz") for _ in range(7)) for _ in range(60)]
+    texts = [([draw.choice(words) for _ in range(40)] + [insults[i % 60]] * (i < 240), int(i < 240)) for i in range(960)]
+    texts += [([*rare, draw.choice(words)], 1) for _ in range(120)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, (t, _) in enumerate(texts)] + [(5000 + i, f"taremon {w} lisota") for i, w in enumerate(insults)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, label) for i, (_, label) in enumerate(texts)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels, F.lit(True)).collect()}
+    assert all(scores[5000 + i] > 0.5 for i in range(60))
+
+
 def test_patterns_equal_plain_searches_and_the_tagger_adds_other_forms():
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
     draw = random.Random(5)
