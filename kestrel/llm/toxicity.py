@@ -39,6 +39,7 @@ LEAST = 0.15  # weaker matches count as none
 LONGEST = 24  # longer words are compared in overlapping pieces of this length
 PUNCTUATION = string.punctuation.encode()  # left out of words, so it hides no insult
 WORDS = 20_000  # words compared at once, so that their arrays fit the processor's cache
+WHITE_SPACE = string.whitespace.encode()
 REMEMBERED = 1_000_000  # words whose result a task keeps
 
 
@@ -159,16 +160,20 @@ class Landmarks:
             ends = np.cumsum(sizes[word])
             place = np.arange(ends[-1]) + np.repeat(np.cumsum(sizes)[word] - ends, sizes[word])
             np.maximum.at(result, (np.repeat(row, sizes[word]), np.concatenate(marks)[place]), np.concatenate(values)[place])
-        # letters written apart are read as one word
-        alone = np.append(np.insert(block.end - block.start == 1, 0, False), False)
-        turns = np.flatnonzero(alone[1:] != alone[:-1]).reshape(-1, 2)
-        for a, b in turns[turns[:, 1] - turns[:, 0] >= LENGTH]:
-            for start in range(a, b - LENGTH + 1, LONGEST // 2):
-                stop = min(b, start + LONGEST)
-                word = block.data[block.start[start:stop][text[start:stop] == text[start]]].tobytes().lower()
-                if len(word) >= LENGTH:
-                    _, marks, values = self.matches([word])
-                    np.maximum.at(result[text[start]], marks, values)
+        # letters written apart are read as one word; a letter may have several bytes, and a run ends with its text
+        letters = np.append(0, np.cumsum(block.data & 0xC0 != 0x80))
+        alone = np.flatnonzero(letters[block.end] - letters[block.start] == 1)
+        runs = np.split(alone, np.flatnonzero((np.diff(alone) > 1) | (np.diff(text[alone]) > 0)) + 1)
+        pieces, owners = [], []
+        for run in runs:
+            if len(run) >= LENGTH:
+                word = block.data[block.start[run[0]]:block.end[run[-1]]].tobytes().lower().translate(None, WHITE_SPACE)
+                for at in range(0, max(1, len(word) - LONGEST // 2), LONGEST // 2):
+                    pieces.append(word[at:at + LONGEST])
+                    owners.append(text[run[0]])
+        if pieces:
+            word, mark, value = self.matches(pieces)
+            np.maximum.at(result, (np.array(owners)[word], mark), value)
         return result
 
 

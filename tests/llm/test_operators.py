@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from kestrel.llm.scratch import new_folder
 from kestrel.llm.site_quality import classify_sites
 from kestrel.llm.text_stats import COUNTS, text_counts
 from kestrel.llm.token_counts import count_tokens, with_token_counts
+from kestrel.llm.words import word_blocks
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -224,6 +226,14 @@ def test_copies_of_one_toxic_text_do_not_hide_other_insults(spark):
     assert all(scores[5000 + i] > 0.5 for i in range(60))
 
 
+def test_letters_written_apart_are_read_within_their_text():
+    """The insults are invented words."""
+    marks = toxicity.Landmarks([b"grubnak", "жлобик".encode()])
+    texts = ["lisota a", "g r u b n a k lisota", "ж л о б и к", "g r u", "b n a k"]
+    best = np.concatenate([marks.best(b) for b in word_blocks(pa.array(texts), fold_case=True)])
+    assert min(best[1, 0], best[2, 1]) > 0.999 and not best[0].any() and best[3, 0] == 0 and best[4, 0] < 0.5
+
+
 def test_patterns_equal_plain_searches_and_the_tagger_adds_other_forms():
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
     draw = random.Random(5)
