@@ -1,21 +1,21 @@
 """Quality rules whose cutoffs keep the false rejection of good documents small.
 
-Each rule rejects a document when one share of its text is too high. For
-every stratum and rule the cutoffs are tried from the most lenient on, on
-labelled good documents: a cutoff is accepted while an exact binomial test
-shows that it rejects less than ``risk`` of good documents. Testing in that
-fixed order needs no correction between the cutoffs of a rule; the error
-level is divided by the number of rules and strata, and the risk by the number
-of rules, so the bound holds for all rules together in every stratum.
+Each rule rejects a document when one share of its text is too high. The
+rules share one fixed sequence of cutoffs, tried from the most lenient on with
+labelled good documents of every stratum: a cutoff is accepted while an exact
+binomial test shows that all rules together reject less than ``risk`` of good
+documents. Testing in that fixed order needs no correction between cutoffs; the
+error level is divided by the number of strata, so the bound holds in all of them.
+
+A stratum with too few good documents for any proof takes the cutoff proven on
+the good documents of all strata pooled. That guarantee is weaker: it bounds the
+false rejections among all good documents, not those within such a stratum.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kestrel.llm.scratch import written
@@ -28,7 +28,7 @@ RULES = {
     "repeated_share": ("n_repeat_words", "n_words"),
     "duplicate_lines": ("n_dup_lines", "n_lines"),
 }
-LEVELS = 50  # cutoffs of a rule: 1, 0.98, ... 0.02
+LEVELS = 50  # cutoffs of the rules: 1, 0.98, ... 0.02
 
 
 def rejects_less_than(risk: float, rejected: int, total: int, error: float) -> bool:
@@ -62,8 +62,8 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good); rows with a null in
     either are ignored, and a document with both labels counts as not good.
-    A stratum with too few good documents to prove any cutoff has no rules
-    beyond the base ones. A null stratum is a stratum of its own, a null text
+    A stratum with too few good documents to prove any cutoff has the one
+    proven on all strata pooled, if there is one. A null stratum is a stratum of its own, a null text
     is empty and fails, an empty table gives no rows.
     """
     counts = written(text_counts(docs.select("doc_id", F.col(stratum).cast("string").alias("_stratum"), text),
@@ -76,15 +76,18 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     good = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
             .agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id"))
     held = measured.where(~F.col("base_failed")).join(good, "doc_id", "left_semi")
-    over = [F.sum((F.col(rule) > 1 - (i + 1) / LEVELS).cast("long")).alias(f"{rule}_{i}")
-            for rule in RULES for i in range(LEVELS - 1)]
+    highest = F.greatest(*RULES)
+    over = [F.sum((highest > 1 - (i + 1) / LEVELS).cast("long")).alias(f"over_{i}") for i in range(LEVELS - 1)]
     tallies = held.groupBy("_stratum").agg(F.count("*").alias("good"), *over).collect()  # one row per stratum
 
-    rejected = [F.lit(False)]
+    def exceeds(rows: list[Row], error: float) -> Column:
+        """Whether a document is over the strictest cutoff that these strata's good documents prove."""
+        level = strictest_cutoff([sum(row[f"over_{i}"] for row in rows) for i in range(LEVELS - 1)],
+                                 sum(row["good"] for row in rows), risk, error)
+        return F.lit(False) if level is None else highest > 1 - (level + 1) / LEVELS
+
+    rejected = exceeds(tallies, error)
     for row in tallies:
-        for rule in RULES:
-            level = strictest_cutoff([row[f"{rule}_{i}"] for i in range(LEVELS - 1)], row["good"],
-                                     risk / len(RULES), error / len(RULES) / len(tallies))
-            if level is not None:
-                rejected.append((F.col("_stratum") == row["_stratum"]) & (F.col(rule) > 1 - (level + 1) / LEVELS))
-    return measured.withColumn("kept", ~(F.col("base_failed") | reduce(or_, rejected))).drop("_stratum")
+        if rejects_less_than(risk, 0, row["good"], error / len(tallies)):  # enough for a proof of its own
+            rejected = F.when(F.col("_stratum") == row["_stratum"], exceeds([row], error / len(tallies))).otherwise(rejected)
+    return measured.withColumn("kept", ~(F.col("base_failed") | rejected)).drop("_stratum")

@@ -116,6 +116,16 @@ def test_quality_rules_and_sites_reject_junk_alone(spark, documents, no_document
     assert classify_sites(no_documents, labels, ["source"]).count() == risk_control.apply_quality_rules(no_documents, labels).count() == 0
 
 
+def test_languages_with_few_labels_have_quality_rules(spark):
+    """500 good documents prove a language's own cutoff; one with 20 takes the pooled one."""
+    good, junk = " ".join(f"word{i}" for i in range(20)), " ".join(f"#word{i}#" for i in range(20))
+    rows = [(i, good, "en" if i < 500 else "fi") for i in range(520)] + [(1000, junk, "en"), (1001, junk, "fi"), (1002, junk, "is")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(520)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in risk_control.apply_quality_rules(docs, labels).collect()}
+    assert all(kept[i] == (i < 1000) for i in kept)
+
+
 def test_groups_equal_all_pairs(documents, no_documents):
     rows = dedup.numbered_rows(documents, ["doc_id", "text"])
     found = dedup.near_duplicate_groups(rows, width=2).collect()
