@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.byte_pairs import with_decoded_bytes, with_token_ids
 from kestrel.llm.containment import with_contained_items
 from kestrel.llm.dedup import near_duplicate_groups, numbered_rows
 from kestrel.llm.packing import pack_documents
@@ -93,6 +94,16 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_token_counts(docs, tokenizer_file()).withColumn("over_limit", F.col("n_tokens") > 512)
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document and the bytes they decode to, as digests."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = with_token_ids(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    decoded = with_decoded_bytes(encoded.select("doc_id", "token_ids"), ranks)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, all spans, and a digest of the pattern matches."""
     found = with_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
