@@ -71,6 +71,10 @@ def _report(ws: Workspace, scaled: DataFrame, fitted: dict, fits: dict) -> DataF
     model_rows = [(ds, None if f.diverged else [float(x) for x in f.weights],
                    None if f.diverged else float(f.bias)) for ds, f in fits.items()]
     models = spark.createDataFrame(model_rows, "dataset_id bigint, weights array<double>, bias double")
+    binary = ws.table("datasets").filter(F.lower(F.trim("task")) == "binary").select("dataset_id")
+    none = F.lit(0).cast("bigint")
+    sizes = binary.join(sizes, "dataset_id", "left").select(
+        "dataset_id", *[F.coalesce(c, none).alias(c) for c in ("n_train", "n_test")])
     out = (sizes.join(models, "dataset_id", "left").join(counts, "dataset_id", "left")
            .join(majority, "dataset_id", "left"))
     return out.select(
