@@ -306,8 +306,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, train
     if not strings:
         return docs.select("doc_id", F.lit(float(share)).alias("score"))
 
-    rows = _compared(sample.select("label", "text"), strings).collect()
-    x, y = np.array([r._best for r in rows]), np.array([float(r.label) for r in rows])
+    # fetched as Arrow columns: one float32 per landmark and labelled text
+    rows = _compared(sample.select("label", "text"), strings).toArrow()
+    y = rows["label"].to_numpy().astype(float)
+    x = rows["_best"].combine_chunks().flatten().to_numpy().reshape(len(y), -1)
     values, vectors = np.linalg.eigh(Landmarks(strings).gram())
     project = vectors / np.sqrt(np.maximum(values, 0.05))  # Nyström: the inverse root of the landmarks' kernel
     weights = fit_svm(x @ project, y)
