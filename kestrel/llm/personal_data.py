@@ -27,6 +27,7 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARKS = re.compile(r"[0-9@+]|[\[(]at[\])]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+PIECE = 80  # longer words are tagged in pieces of this length that overlap by half
 
 
 def passes_luhn(digits: str) -> bool:
@@ -65,7 +66,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 def word_features(word: str) -> list[str]:
     """Shapes of a word: its characters by kind with run lengths, and coarser signs."""
-    word = word[:80].strip(",;:!?\"'").rstrip(".")
+    word = word.strip(",;:!?\"'").rstrip(".")
     shape = re.sub(r"[^\W\d_]+", "a", word)
     shape = re.sub(r"[0-9]+", lambda m: f"<{min(len(m[0]), 17)}>", shape)
     n = len(_digits(word))
@@ -163,9 +164,16 @@ def tagger() -> Tagger:
     return Tagger(labelled_sentences())
 
 
+def _pieces(start: int, end: int) -> list[tuple[int, int]]:
+    """A word, or the overlapping pieces of a long one."""
+    if end - start <= PIECE:
+        return [(start, end)]
+    return [(at, min(at + PIECE, end)) for at in range(start, end - PIECE // 2, PIECE // 2)]
+
+
 def _windows(text: str) -> list[list[tuple[int, int]]]:
     """Words with a digit, an @ or a written-out (at), each with two words on either side."""
-    words = [m.span() for m in _WORD.finditer(text)]
+    words = [piece for m in _WORD.finditer(text) for piece in _pieces(*m.span())]
     marked = [i for i, (a, b) in enumerate(words) if _MARKS.search(text, a, b)]
     groups: list[list[int]] = []
     for i in marked:

@@ -54,7 +54,19 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
 
         encoding = tiktoken.Encoding(path, pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=model[0],
                                      special_tokens=model[1])
-        return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return encoding.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # it gives up on about a million white-space characters in a row
+                return plain_encoder(path)(text)
+        return encode
+    return plain_encoder(path)
+
+
+@lru_cache(maxsize=4)
+def plain_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """The same for any file, run by ``tokenizers``."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
