@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.scratch import small_batches, written
+from kestrel.llm.scratch import Intermediate, small_batches, written
 from kestrel.llm.words import mix, shingles, word_blocks
 
 BANDS, BAND_ROWS = 40, 5  # a pair of similarity 0.8 shares a band but for one case in ten million
@@ -46,18 +46,22 @@ def signatures(keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return bands, np.packbits(bits, axis=1).view(np.uint64)
 
 
-def most_differing_bits(threshold: float) -> int:
-    """Bits in which sketches of sets at the threshold differ at most, by four standard deviations.
+def most_differing_bits(threshold: float, missed: float = 1e-7) -> int:
+    """Bits in which sketches of two sets at the threshold differ at most, but for a share ``missed`` of such pairs.
 
-    Two sources of chance add up: how many samples differ, each flipping two
-    bits, and how many flips fall on the same bit.
+    Every sample that differs flips two bits, so the bits that differ follow a
+    walk with two steps for each of a binomial number of samples.
     """
-    size, flips = SKETCH_WORDS * 64, 2 * SAMPLES * (1 - threshold)
-    mean = size / 2 * (1 - (1 - 2 / size) ** flips)
-    samples = (1 - 2 / size) ** flips * 2 * np.sqrt(SAMPLES * threshold * (1 - threshold))
-    once, twice = (1 - 4 / size) ** flips, (1 - 2 / size) ** (2 * flips)
-    collisions = size / 4 * (1 - once) + size * (size - 1) / 4 * (once - twice)
-    return int(np.ceil(mean + 4 * np.sqrt(samples ** 2 + collisions)))
+    size = SKETCH_WORDS * 64
+    odd = np.arange(size + 1)
+    chance, total, share = (odd == 0).astype(float), np.zeros(size + 1), threshold ** SAMPLES
+    for differing in range(SAMPLES + 1):
+        total += share * chance
+        share *= (SAMPLES - differing) / (differing + 1) * (1 - threshold) / threshold
+        for _ in range(2):
+            up, down = chance * (size - odd) / size, chance * odd / size
+            chance = np.append(0, up[:-1]) + np.append(down[1:], 0)
+    return int(np.argmax(np.cumsum(total[::-1])[::-1] <= missed)) - 1
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
@@ -98,7 +102,7 @@ def _describe(texts: DataFrame, width: int) -> DataFrame:
                                    "bands array<long>, sketch array<long>")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, kept: Intermediate) -> DataFrame:
     """``node`` and ``root``, the smallest node reachable over ``links`` (columns a and b).
 
     Alternates two steps on the links until they stop changing: each node's
@@ -108,7 +112,7 @@ def components(links: DataFrame) -> DataFrame:
     def lowest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.min("b").alias("low"))
 
-    stars = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
+    stars = kept.written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
     seen = None
     while True:
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -119,7 +123,7 @@ def components(links: DataFrame) -> DataFrame:
         large = (both.join(lowest(both), "a").where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
         small = large.join(lowest(large), "a")
-        stars = written(small.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("x"))
+        stars = kept.written(small.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("x"))
                         .select("x.*").where("a <> b").distinct(), "links")
 
 
@@ -135,19 +139,22 @@ def near_duplicate_groups(rows: DataFrame, width: int = 5, threshold: float = 0.
     separate documents; an empty table gives no rows.
     """
     small_batches(rows.sparkSession)
+    kept = Intermediate(rows.sparkSession)
     texts = rows.select("_row", F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    described = written(_describe(texts, width), "signatures")
-    nodes = written(described.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
+    described = kept.written(_describe(texts, width), "signatures")
+    nodes = kept.written(described.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("_row").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
         F.first("sketch").alias("sketch")), "nodes")
     most_bits = most_differing_bits(threshold)
 
     spread = nodes.select("node", F.explode("bands").alias("band"))
     shared = spread.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    members = written(spread.join(shared, "band"), "buckets")
+    members = kept.written(spread.join(shared, "band"), "buckets")
     central = members.groupBy("node").agg(F.sum("members").alias("weight"))
-    weighted = written(members.join(central, "node"), "weighted-buckets")
-    sets = written(_sets(texts.join(central.select(F.col("node").alias("_row")), "_row", "left_semi")
+    weighted = kept.written(members.join(central, "node"), "weighted-buckets")
+    # written alone, so that a join with the texts can see how few they are and need not shuffle the texts
+    compared = kept.written(weighted.select(F.col("node").alias("_row")).distinct(), "compared-nodes")
+    sets = kept.written(_sets(texts.join(compared, "_row", "left_semi")
                          .select("_row", "text"), width), "shingle-sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -177,15 +184,15 @@ def near_duplicate_groups(rows: DataFrame, width: int = 5, threshold: float = 0.
         F.array(F.min_by("head", F.struct("bits", "head")), F.max_by("head", F.struct("weight", "head")))).alias("heads"))
     pairs = (ties.select("node", F.explode("heads").alias("head"))
              .select(F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b")).distinct())
-    links = written(confirmed(pairs), "links")
-    roots = components(links)
+    links = kept.written(confirmed(pairs), "links")
+    roots = components(links, kept)
 
     # members still apart from their bucket's main component are compared with all others there
     placed = weighted.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = (placed.groupBy("band").agg(F.max_by("root", F.struct("weight", "node")).alias("main"),
                                         F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low <> high").select("band", "main"))
-    open_members = written(placed.where("members > 2").join(split, "band")
+    open_members = kept.written(placed.where("members > 2").join(split, "band")
                            .join(nodes.select("node", "bands", "sketch"), "node"), "open-buckets")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own, every = F.pmod(F.xxhash64("node"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
@@ -210,13 +217,14 @@ def near_duplicate_groups(rows: DataFrame, width: int = 5, threshold: float = 0.
     if not open_members.isEmpty():
         late = (apart.groupBy("band", "x", "y").cogroup(others.groupBy("other_band", "other_x", "other_y"))
                 .applyInPandas(compare, "a long, b long").distinct())
-        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(confirmed(late)))
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(confirmed(late)), kept)
 
     grouped = (described.join(nodes.select("set_a", "set_b", "node"), ["set_a", "set_b"], "left")
                .join(roots, "node", "left")
                .select("_row", "doc_id", "n_shingles",
                        F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).otherwise(F.col("_row")).alias("root")))
     grouped = written(grouped, "groups")
+    kept.delete()
     named = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min(
         F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row").alias("_first"))
     return grouped.join(named, "root").select("_row", "doc_id", "n_shingles", "component_id",

@@ -121,12 +121,11 @@ def _ordered(turns: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def _kind() -> Column:
-    """The byte that stands for a turn; ``copy`` tells whether its role and text came before."""
-    letter = F.substring("role", 1, 1)
+    """The byte that stands for a turn; ``copy`` tells whether its role and text came before, ``last`` is its last letter."""
+    letter, last = F.substring("role", 1, 1), F.col("last")
     role = F.when(letter == "s", 1).when(letter == "u", 2).when(letter == "a", 3).otherwise(0)
-    ends = F.substring(F.rtrim("text", F.lit(WHITE_SPACE)), -1, 1)
-    fault = (F.when(ends == "", BLANK).when(F.col("copy") > 1, DUPLICATE)
-             .when(~ends.isin(*".!?"), TRUNCATED).otherwise(SOUND))
+    fault = (F.when(last == "", BLANK).when(F.col("copy") > 1, DUPLICATE)
+             .when(~last.isin(*".!?"), TRUNCATED).otherwise(SOUND))
     return (role * 4 + fault).cast("byte")
 
 
@@ -145,7 +144,8 @@ def conversation_repairs(turns: DataFrame) -> DataFrame:
     small_batches(turns.sparkSession)
     rows, order = _ordered(turns)
     before = Window.partitionBy("conv_id", "role", "key_a", "key_b").orderBy("turn")
-    sorted_turns = (rows.repartition("conv_id").withColumn("copy", F.row_number().over(before))
+    last = F.substring(F.rtrim("text", F.lit(WHITE_SPACE)), -1, 1).alias("last")  # the texts themselves stay where they are
+    sorted_turns = (rows.select("conv_id", *order, last).repartition("conv_id").withColumn("copy", F.row_number().over(before))
                     .select("conv_id", *order, _kind().alias("kind")).sortWithinPartitions("conv_id", *order)
                     .select("conv_id", "turn", "kind"))
     names = ["conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"]
