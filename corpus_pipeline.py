@@ -52,8 +52,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of near-duplicates."""
     rows = numbered_rows(docs, docs.columns)
-    first = near_duplicate_groups(rows).where("first").select("_row")
-    return rows.join(first, "_row", "left_semi")
+    # the dropped ones are fewer and written alone, so that a join need not shuffle the texts while they are few
+    dropped = written(near_duplicate_groups(rows).where("not first").select("_row"), "dropped-documents")
+    return rows.join(dropped, "_row", "left_anti")
 
 
 @keeps_columns
