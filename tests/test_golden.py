@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import hash_uniform, py_hash_uniform
-from kestrel.operators import kmeans, linear, metrics, neighbors, sgd, stats, tree
+from kestrel.operators import kmeans, linear, metrics, neighbors, sampling, sgd, stats, tree
 from kestrel.plans import features
 from kestrel.sources import csv_text
 
@@ -28,7 +28,6 @@ def test_exact_size_split(spark):
     assert [r["row_id"] for r in out] == [1, 8, 3, 6, 0, 4, 2, 5, 7, 9]
     assert {r["row_id"] for r in out if r["is_test"]} == {1, 8}
     # the same result from many small buckets
-    from kestrel.operators import sampling
     ranked = sampling.uniform_positions(rows, ["dataset_id"], "split", rows_per_bucket=3)
     assert [r["row_id"] for r in ranked.orderBy("position").collect()] == [
         1, 8, 3, 6, 0, 4, 2, 5, 7, 9]
@@ -108,10 +107,43 @@ def test_logistic_two_epochs_both_paths(spark):
         assert fit.losses == pytest.approx([0.474077, 0.347698], rel=1e-5)
 
 
-def test_svm_one_epoch():
-    snaps = sgd.run_svm(np.array([[-1.0], [-1.0], [1.0], [1.0]]), np.array([0.0, 0, 1, 1]),
-                        lr=0.1, lam=0.5, epochs=1)
-    (epoch, w, b), = snaps
+def test_ordered_positions_over_many_partitions(spark):
+    draw = np.random.default_rng(9)
+    rows = [(int(g), int(k), i) for i, (g, k) in enumerate(zip(draw.choice([1, 1, 1, 2, 3], 900), draw.integers(0, 40, 900)))]
+    settings = {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        frame = spark.createDataFrame(rows, "dataset_id bigint, observed_at bigint, row_id bigint")
+        found = sampling.ordered_positions(frame, ["dataset_id"], "observed_at").collect()
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert len(found) == 900
+    for group in (1, 2, 3):
+        expected = [i for g, k, i in sorted(rows, key=lambda r: r[1:]) if g == group]
+        own = sorted((r for r in found if r.dataset_id == group), key=lambda r: r.position)
+        assert [r.row_id for r in own] == expected and [r.position for r in own] == list(range(len(expected)))
+        assert {r._n for r in own} == {len(expected)}
+
+
+def plain_svm(z, y, lr, lam, epochs, w=None, b=0.0):
+    """Hinge-loss descent row by row; (epoch, w, b) after every epoch."""
+    w, snaps = np.zeros(z.shape[1]) if w is None else w, []
+    for epoch in range(1, epochs + 1):
+        for zi, si in zip(z, np.where(y == 0, -1.0, 1.0)):
+            inside = si * (zi @ w + b) < 1
+            w = w - lr * lam * w + lr * si * zi * inside
+            b = b + lr * si * inside
+        snaps.append((epoch, w, b))
+    return snaps
+
+
+def test_svm_one_epoch(spark):
+    rows = _z_rows(spark, [-1, -1, 1, 1], [0, 0, 1, 1], key="model_id")
+    settings = {1: {"kind": "svm", "lr": 0.1, "lam": 0.5, "epochs": 1, "batch_size": 1}}
+    (((_, epoch), (w, b, _, _)),) = sgd.train_sharded(rows, settings, shards=1).items()
     assert epoch == 1 and w[0] == pytest.approx(0.3709875) and b == pytest.approx(0.0, abs=1e-12)
     assert sgd.snapshot_epochs(25) == [2, 4, 6, 8, 10, 12, 14, 16, 18, 20, 22, 24, 25]
 
@@ -129,7 +161,7 @@ def test_one_shard_follows_the_sequential_recurrence(spark):
     settings = {1: {"kind": "svm", "lr": 0.01, "lam": 0.01, "epochs": 5, "batch_size": 1},
                 2: {"kind": "linear", "lr": 0.05, "lam": 0.0, "epochs": 3, "batch_size": 120}}
     fits = sgd.train_sharded(rows, settings, shards=1)
-    for epoch, w, b in sgd.run_svm(z, y, 0.01, 0.01, 5):
+    for epoch, w, b in plain_svm(z, y, 0.01, 0.01, 5):
         assert np.allclose([*fits[1, epoch][0], fits[1, epoch][1]], [*w, b])
     w, b = np.zeros(2), 0.0
     for _ in range(3):  # one batch of all rows: plain gradient descent
@@ -138,6 +170,32 @@ def test_one_shard_follows_the_sequential_recurrence(spark):
     assert np.allclose([*fits[2, 3][0], fits[2, 3][1]], [*w, b])
 
 
+def test_sequential_updates_do_not_depend_on_batches_or_jobs(spark, monkeypatch):
+    """The same parameters whether a task gets 7 rows at a time or all, and a job one epoch or all."""
+    z, y, rows = _training_rows(spark)
+    settings = {1: {"kind": "logistic", "lr": 0.05, "lam": 0.01, "epochs": 20, "batch_size": 16},
+                2: {"kind": "lasso", "lr": 0.01, "lam": 0.01, "epochs": 20, "batch_size": 1}}
+    expected = sgd.train_sharded(rows, settings, shards=2)
+    order = np.array([r[0] for r in rows.where("model_id = 1").orderBy(F.xxhash64(F.lit(0), "row_id")).select("row_id").collect()])
+    w, b = np.zeros(2), 0.0
+    for start in range(0, 120, 16):  # the first epoch of one shard, batch by batch
+        zb, yb = z[order][start:start + 16], y[order][start:start + 16]
+        e = 1 / (1 + np.exp(-(zb @ w + b))) - yb
+        w, b = w - 0.05 * (zb.T @ e / len(yb) + 0.01 * w), b - 0.05 * (e.mean() + 0.01 * b)
+    one = sgd.train_sharded(rows, {1: settings[1] | {"epochs": 1}}, shards=1)[1, 1]
+    assert np.allclose([*one[0], one[1]], [*w, b])
+    monkeypatch.setattr(sgd, "VISITS_PER_JOB", 1)
+    rows_at_once = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = sgd.train_sharded(rows, settings, shards=2)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_at_once)
+    assert found.keys() == expected.keys()
+    for key, (w, b, _, _) in expected.items():
+        assert np.allclose([*found[key][0], found[key][1]], [*w, b])
+
+
 def test_shards_start_every_turn_from_their_average(spark):
     z, y, rows = _training_rows(spark)
     settings = {1: {"kind": "svm", "lr": 0.01, "lam": 0.01, "epochs": 2, "batch_size": 1},
@@ -147,7 +205,7 @@ def test_shards_start_every_turn_from_their_average(spark):
     shard = np.array([r[0] for r in rows.where("model_id = 1").orderBy("row_id").select(F.floor(u * 3)).collect()])
     w, b = np.zeros(2), 0.0
     for epoch in (1, 2):
-        parts = [(np.sum(shard == k), *sgd.run_svm(z[shard == k], y[shard == k], 0.01, 0.01, 1, w, b)[-1][1:]) for k in range(3)]
+        parts = [(np.sum(shard == k), *plain_svm(z[shard == k], y[shard == k], 0.01, 0.01, 1, w, b)[-1][1:]) for k in range(3)]
         w, b = sum(n * v for n, v, _ in parts) / 120, sum(n * v for n, _, v in parts) / 120
         assert np.allclose([*fits[1, epoch][0], fits[1, epoch][1]], [*w, b])
         assert fits[1, epoch][3] == 3
