@@ -144,11 +144,10 @@ class Landmarks:
         self.seen.update(h for h, _ in new)
         if pieces:
             word, mark, value = self.matches(pieces)
-            cuts = np.flatnonzero(np.diff(word)) + 1
-            for w, m, v in zip(np.split(word, cuts), np.split(mark, cuts), np.split(value, cuts)):
-                if len(w):
-                    old = self.known.get(owners[w[0]], (np.zeros(0, int), np.zeros(0, np.float32)))
-                    self.known[owners[w[0]]] = np.append(old[0], m), np.append(old[1], v)
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            for w, a, b in zip(word[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(word)]):
+                found, before = (mark[a:b], value[a:b]), self.known.get(owners[w])
+                self.known[owners[w]] = found if before is None else tuple(map(np.append, before, found))
         result = np.zeros((block.n_texts, len(self.codes)), np.float32)
         text = block.text_of_word
         found = np.array([h for h in distinct.tolist() if h in self.known], np.uint64)
