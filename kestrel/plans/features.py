@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import sampling, stats
@@ -68,6 +68,12 @@ def covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _covariance(Workspace(spark, data_dir))
 
 
+def reciprocal_condition(c: np.ndarray) -> float:
+    """Smallest by largest eigenvalue of a covariance matrix; 0 for a zero matrix."""
+    values = np.linalg.eigvalsh(c)
+    return float(max(values[0], 0.0) / values[-1]) if values[-1] > 0 else 0.0
+
+
 def _invert_all(cov_rows) -> tuple[list, list]:
     """Invert each dataset's d x d covariance; report singular ones."""
     by_ds: dict[int, list] = {}
@@ -81,11 +87,10 @@ def _invert_all(cov_rows) -> tuple[list, list]:
             c[i, j] = c[j, i] = v
         try:
             inv = np.linalg.inv(c)
-            rcond = 1.0 / (np.linalg.norm(c, 1) * np.linalg.norm(inv, 1))
-            if not np.all(np.isfinite(inv)) or rcond < SINGULAR_RCOND:
+            if not np.all(np.isfinite(inv)) or reciprocal_condition(c) < SINGULAR_RCOND:
                 raise np.linalg.LinAlgError("ill conditioned")
         except np.linalg.LinAlgError:
-            singular.append((ds, d))
+            singular.append((ds, d, reciprocal_condition(c)))
             continue
         cells.extend((ds, i, j, float(inv[i, j])) for i in range(d) for j in range(d))
     return cells, singular
@@ -110,7 +115,7 @@ def precision_matrices(ws: Workspace) -> tuple[DataFrame, DataFrame]:
     cells = ws.stored_rows("precision_matrix", lambda: part(0),
                            "dataset_id bigint, i int, j int, value double")
     singular = ws.stored_rows("singular_datasets", lambda: part(1),
-                              "dataset_id bigint, n_features int")
+                              "dataset_id bigint, n_features int, reciprocal_condition double")
     return cells, singular
 
 
@@ -119,6 +124,76 @@ def precision_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return precision_matrices(Workspace(spark, data_dir))[0]
 
 
+def singular_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Datasets whose covariance matrix has no inverse, with their constant features."""
+    ws = Workspace(spark, data_dir)
+    constant = F.when(F.col("min") == F.col("max"), F.col("feature_idx"))
+    found = ingest.summary(ws).groupBy("dataset_id").agg(
+        F.max("n").alias("n"), F.sort_array(F.collect_list(constant)).alias("constant_features"))
+    return precision_matrices(ws)[1].join(found, "dataset_id").select(
+        "dataset_id", "n", "n_features", "constant_features", "reciprocal_condition")
+
+
+def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of each dataset by how much they tell about the label.
+
+    ``strength`` is the share of a feature's variation that lies between the
+    classes, or its squared correlation with a numeric label.
+    """
+    ws = Workspace(spark, data_dir)
+    rows = ingest.training(ws).where(F.col("label").isNotNull())
+    classes = stats.feature_summary(rows.where(F.col("task") != "regression"), ("dataset_id", "label"))
+    whole = Window.partitionBy("dataset_id", "feature_idx")
+    centred = classes.withColumn("center", F.sum(F.col("n") * F.col("mean")).over(whole) / F.sum("n").over(whole))
+    between = F.sum(F.col("n") * (F.col("mean") - F.col("center")) ** 2)
+    by_class = centred.groupBy("dataset_id", "feature_idx").agg(
+        F.sum("n").alias("n"), (between / (between + F.sum(F.col("n") * F.col("var_pop")))).alias("share"),
+        ((F.min("min") == F.max("max")) | (F.count("*") == 1)).alias("constant"))
+    cells = stats.feature_cells(rows.where(F.col("task") == "regression"), ("dataset_id", "label"))
+    by_value = cells.groupBy("dataset_id", F.col("feature_idx").cast("int").alias("feature_idx")).agg(
+        F.count("*").alias("n"), (F.corr("x", "label") ** 2).alias("share"),
+        ((F.min("x") == F.max("x")) | (F.min("label") == F.max("label"))).alias("constant"))
+    strength = F.when(F.col("constant"), 0.0).otherwise(F.least(F.coalesce("share", F.lit(0.0)), F.lit(1.0)))
+    ranked = by_class.unionByName(by_value).select("dataset_id", "feature_idx", "n", strength.alias("strength"))
+    best = Window.partitionBy("dataset_id").orderBy(F.round("strength", 9).desc(), "feature_idx")
+    return ranked.withColumn("rank", F.row_number().over(best))
+
+
+#: Limits beyond which requests count as drifted: shift of the mean in training deviations, and ratio of the spreads.
+DRIFT_SHIFT = 0.5
+DRIFT_SPREAD = 1.5
+
+
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of each feature in accepted requests against the training rows.
+
+    A feature has drifted when its mean moved by more than DRIFT_SHIFT
+    training deviations, or its spread grew or shrank by more than a factor
+    DRIFT_SPREAD. A feature that is constant in training drifts as soon as its
+    requests vary or differ from it.
+    """
+    ws = Workspace(spark, data_dir)
+
+    def side(summary: DataFrame, name: str) -> DataFrame:
+        constant = F.col("min") == F.col("max")
+        return summary.select("dataset_id", "feature_idx", F.col("n").alias(f"n_{name}"),
+                              F.when(constant, F.col("min")).otherwise(F.col("mean")).alias(f"{name}_mean"),
+                              F.when(constant, 0.0).otherwise(F.col("std_pop")).alias(f"{name}_std"))
+
+    both = side(stats.feature_summary(ingest.accepted_requests(ws)), "request").join(
+        side(ingest.summary(ws), "train"), ["dataset_id", "feature_idx"], "full")
+    unit = F.when(F.col("train_std") == 0, 1.0).otherwise(F.col("train_std"))
+    compared = both.withColumn("mean_shift", (F.col("request_mean") - F.col("train_mean")) / unit).withColumn(
+        "spread_ratio", F.when(F.col("train_mean").isNotNull(), F.col("request_std") / unit))
+    ratio, moved = F.col("spread_ratio"), F.abs("mean_shift")
+    drifted = F.when(F.col("train_std") == 0, (moved > 0) | (ratio > 0)).otherwise(
+        (moved > DRIFT_SHIFT) | (ratio > DRIFT_SPREAD) | (ratio < 1 / DRIFT_SPREAD))
+    return compared.select(
+        "dataset_id", "feature_idx", F.coalesce("n_request", F.lit(0)).alias("n_requests"), "request_mean", "request_std",
+        F.coalesce("n_train", F.lit(0)).alias("n_train"), "train_mean", "train_std", "mean_shift", "spread_ratio",
+        F.when(F.col("mean_shift").isNotNull(), drifted).alias("drifted"))
+
+
 def select_row(spark: SparkSession, data_dir: str, row_id: int | None = None) -> DataFrame:
     """The training row with ``row_id`` (by default the smallest row_id)."""
     rows = ingest.training(Workspace(spark, data_dir))
@@ -243,3 +318,43 @@ WITH r AS (SELECT dataset_id, row_id,
              count(*) OVER (PARTITION BY dataset_id) AS n FROM ({ingest.TRAINING_ROWS_SQL}))
 SELECT dataset_id, row_id, pos >= floor(n * 0.8) AS is_test FROM r
 """
+
+
+# One row per training row and feature with the row's label.
+_LABELED_CELLS_SQL = f"""
+SELECT t.dataset_id, t.task, t.label, c.feature_idx, c.x
+FROM ({FEATURE_CELLS_SQL}) c JOIN ({ingest.TRAINING_ROWS_SQL}) t ON c.row_id = t.row_id WHERE t.label IS NOT NULL
+"""
+
+FEATURE_RANKING_SQL = f"""
+WITH c AS ({_LABELED_CELLS_SQL}),
+m AS (SELECT dataset_id, feature_idx, avg(x) AS center FROM c GROUP BY ALL),
+k AS (SELECT c.dataset_id, c.feature_idx, c.label, count(*) AS n, avg(x) AS mean, any_value(center) AS center
+      FROM c JOIN m USING (dataset_id, feature_idx) WHERE task <> 'regression' GROUP BY ALL),
+b AS (SELECT dataset_id, feature_idx, sum(n * (mean - center) ^ 2) AS between_labels FROM k GROUP BY ALL),
+s AS (SELECT c.dataset_id, c.feature_idx, count(*) AS n,
+        CASE WHEN min(x) = max(x) OR min(label) = max(label) THEN 0.0
+             WHEN any_value(task) = 'regression' THEN corr(x, label) ^ 2
+             ELSE any_value(between_labels) / sum((x - center) ^ 2) END AS strength
+      FROM c JOIN m USING (dataset_id, feature_idx) LEFT JOIN b USING (dataset_id, feature_idx) GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY round(strength, 9) DESC, feature_idx) AS rank FROM s
+"""
+
+REQUEST_DRIFT_SQL = f"""
+WITH kept AS (SELECT DISTINCT ON (request_id) request_id, features FROM score_requests ORDER BY request_id, received_at),
+q AS (SELECT r.dataset_id, unnest(k.features) AS x, generate_subscripts(k.features, 1) - 1 AS feature_idx
+      FROM ({ingest.CHECKED_REQUESTS_SQL}) r JOIN kept k USING (request_id) WHERE r.status = 'accepted'),
+a AS (SELECT dataset_id, feature_idx, count(*) AS n, avg(x) AS mean, CASE WHEN min(x) = max(x) THEN 0 ELSE stddev_pop(x) END AS std FROM q GROUP BY ALL),
+b AS (SELECT dataset_id, feature_idx, count(*) AS n, avg(x) AS mean, CASE WHEN min(x) = max(x) THEN 0 ELSE stddev_pop(x) END AS std
+      FROM ({FEATURE_CELLS_SQL}) GROUP BY ALL),
+j AS (SELECT coalesce(a.dataset_id, b.dataset_id) AS dataset_id, CAST(coalesce(a.feature_idx, b.feature_idx) AS INTEGER) AS feature_idx,
+        coalesce(a.n, 0) AS n_requests, a.mean AS request_mean, a.std AS request_std,
+        coalesce(b.n, 0) AS n_train, b.mean AS train_mean, b.std AS train_std,
+        (a.mean - b.mean) / CASE WHEN b.std = 0 THEN 1 ELSE b.std END AS mean_shift,
+        CASE WHEN b.mean IS NOT NULL THEN a.std / CASE WHEN b.std = 0 THEN 1 ELSE b.std END END AS spread_ratio
+      FROM a FULL JOIN b ON a.dataset_id = b.dataset_id AND a.feature_idx = b.feature_idx)
+SELECT *, CASE WHEN mean_shift IS NULL THEN NULL
+               WHEN train_std = 0 THEN mean_shift <> 0 OR spread_ratio > 0
+               ELSE abs(mean_shift) > {DRIFT_SHIFT} OR spread_ratio > {DRIFT_SPREAD} OR spread_ratio < 1 / {DRIFT_SPREAD} END AS drifted
+FROM j
+"""

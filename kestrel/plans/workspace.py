@@ -23,6 +23,12 @@ _STORED: dict[tuple[str, str, str], str] = {}
 _MEMO: dict[tuple[str, str, str], object] = {}
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something has been written at ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 class Workspace:
     """Access to the raw tables of ``data_dir`` and the tables derived from them."""
 

@@ -36,7 +36,8 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
             .when((F.col("line_no") == 1) & first.rlike("^[A-Za-z]"), F.lit("header"))
             .otherwise(F.lit("data")))
     numeric = F.forall(fields, lambda f: f.rlike(NUMBER_PATTERN))
-    return lines.select("file_name", "line_no", kind.alias("kind"), fields.alias("fields"),
+    given = [c for c in ("line_id",) if c in lines.columns]
+    return lines.select(*given, "file_name", "line_no", kind.alias("kind"), fields.alias("fields"),
                         F.size(fields).alias("n_fields"), numeric.alias("numeric"))
 
 
