@@ -67,3 +67,12 @@ def is_finite(x) -> Column:
 
 def sigmoid(t) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-_c(t)))
+
+
+def vector_sum(factor: Column, vec: Column, width: int) -> Column:
+    """Aggregate: the sum over rows of ``factor * vec`` as an array of ``width`` numbers.
+
+    Each element has its own sum, so vectors are not exploded into rows.
+    Elements that every vector of a group lacks are null.
+    """
+    return F.array(*[F.sum(factor * F.get(vec, F.lit(i))) for i in range(width)])

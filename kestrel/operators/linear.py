@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.vectors import dot, sigmoid
+from kestrel.functions.vectors import dot, sigmoid, vector_sum
 from kestrel.operators.stats import pair_moments
 
 PROBABILITY_CLIP = 1e-15
@@ -157,26 +157,21 @@ def logistic_batch(rows: DataFrame, settings: dict, key: str = "model_id") -> di
         weights = rows.sparkSession.createDataFrame(
             [(k, [float(x) for x in f.weights] + [float(f.bias)]) for k, f in active.items()],
             [key, "wb"])
-        sums = _logistic_pass(rows, weights, key).collect()
-        grads: dict = {}
-        for r in sums:
-            grads.setdefault(r[key], {})[r["pos"]] = r["s"]
+        width = max(settings[k].width for k in active)
+        sums = {r[key]: r for r in _logistic_pass(rows, weights, key, width).collect()}
         with np.errstate(all="ignore"):
             for k, f in active.items():
                 s = settings[k]
                 n = float(counts[k])
-                g = grads.get(k, {})
-                d = s.width
+                g = sums[k]
                 if epoch > 0:
-                    ce_sum = g.get(d + 1, 0.0)
-                    loss = ce_sum / n + s.lam / (2.0 * n) * float(f.weights @ f.weights)
+                    loss = g["ce"] / n + s.lam / (2.0 * n) * float(f.weights @ f.weights)
                     f.losses.append(float(loss) if np.isfinite(loss) else None)
                 if epoch == int(s.epochs):
                     continue
-                g_w = np.array([g.get(j, 0.0) for j in range(d)])
-                g_b = g.get(d, 0.0)
+                g_w = np.array(g["g_w"][:s.width], dtype=float)
                 f.weights = f.weights - s.lr * (g_w / n + s.lam * f.weights)
-                f.bias = float(f.bias - s.lr * (g_b / n + s.lam * f.bias))
+                f.bias = float(f.bias - s.lr * (g["g_b"] / n + s.lam * f.bias))
                 if not _finite(f.weights, f.bias):
                     f.diverged = True
     for k in counts.keys() & fits.keys():  # a diverged model has no loss in its remaining epochs
@@ -184,12 +179,12 @@ def logistic_batch(rows: DataFrame, settings: dict, key: str = "model_id") -> di
     return fits
 
 
-def _logistic_pass(rows: DataFrame, weights: DataFrame, key: str) -> DataFrame:
+def _logistic_pass(rows: DataFrame, weights: DataFrame, key: str, width: int) -> DataFrame:
     """Summed gradient terms and cross-entropy per model at the given weights.
 
     ``weights`` has one row per model (bounded by the model catalogue), so
     it is broadcast; the pass is a narrow projection plus a partial
-    aggregate keyed by (model, term).
+    aggregate with one row per model.
     """
     y = F.col("label")
     scored = (rows.join(F.broadcast(weights), key)
@@ -199,9 +194,8 @@ def _logistic_pass(rows: DataFrame, weights: DataFrame, key: str) -> DataFrame:
                           .otherwise(F.col("p")))
               .withColumn("e", F.col("p") - y)
               .withColumn("ce", -(y * F.log("pc") + (F.lit(1.0) - y) * F.log(F.lit(1.0) - F.col("pc")))))
-    parts = F.concat(F.transform("z", lambda zj: zj * F.col("e")), F.array("e", "ce"))
-    return (scored.select(key, F.posexplode(parts).alias("pos", "v"))
-            .groupBy(key, "pos").agg(F.sum("v").alias("s")))
+    return scored.groupBy(key).agg(vector_sum(F.col("e"), F.col("z"), width).alias("g_w"),
+                                   F.sum("e").alias("g_b"), F.sum("ce").alias("ce"))
 
 
 def weight_rows(fits: dict) -> list:

@@ -72,7 +72,7 @@ def test_covariance_and_precision(spark):
     assert inv[(0, 0)] == pytest.approx(1.25) and inv[(0, 1)] == pytest.approx(-0.75)
     assert singular == []
     _, sing = features._invert_all([{"dataset_id": 2, "i": 0, "j": 0, "covariance": 0.0}])
-    assert sing == [(2, 1)]
+    assert sing == [(2, 1, 0.0)]
 
 
 def _z_rows(spark, z, y, key="dataset_id"):
