@@ -88,18 +88,20 @@ def zscores(rows: DataFrame, summary: DataFrame) -> DataFrame:
 def deviations_about(rows: DataFrame, centers: DataFrame | None = None) -> DataFrame:
     """sqrt(mean((x - center)^2)) per dataset and feature; the mean is the default center.
 
-    About its own mean a constant feature deviates by exactly 0.
+    Follows from the mean and variance of each feature, so only one row per
+    feature meets its center. About its own mean a constant feature deviates
+    by exactly 0.
     """
-    cells = feature_cells(rows)
+    constant = F.col("min") == F.col("max")
+    summary = feature_summary(rows).select(
+        "dataset_id", "feature_idx", F.when(constant, F.col("min")).otherwise(F.col("mean")).alias("mean"),
+        F.when(constant, 0.0).otherwise(F.col("var_pop")).alias("variance"))
     if centers is None:
-        centers = cells.groupBy("dataset_id", "feature_idx").agg(
-            F.when(F.min("x") == F.max("x"), F.min("x")).otherwise(F.avg("x")).alias("center"))
-    centers = centers.select("dataset_id", F.col("feature_idx").cast("int").alias("feature_idx"),
-                             "center")
-    cells = cells.withColumn("feature_idx", F.col("feature_idx").cast("int"))
-    return (cells.join(centers, ["dataset_id", "feature_idx"])
-            .groupBy("dataset_id", "feature_idx")
-            .agg(F.sqrt(F.avg((F.col("x") - F.col("center")) ** 2)).alias("std")))
+        return summary.select("dataset_id", "feature_idx", F.sqrt("variance").alias("std"))
+    centers = centers.select("dataset_id", F.col("feature_idx").cast("int").alias("feature_idx"), "center")
+    shift = F.col("mean") - F.col("center")
+    return summary.join(centers, ["dataset_id", "feature_idx"]).select(
+        "dataset_id", "feature_idx", F.sqrt(F.col("variance") + shift * shift).alias("std"))
 
 
 def pair_moments(rows: DataFrame, key: str = "dataset_id", vec: str = "v") -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -166,6 +169,44 @@ def model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.stored("model_audit", build)
 
 
+def coin_toss_p_value(a: int, b: int) -> float:
+    """Chance that a + b tosses of a fair coin split at least as unevenly as into a and b."""
+    n, k = a + b, min(a, b)
+    likeliest = math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) - n * math.log(2))
+    below = np.arange(min(k, int(40 * math.sqrt(n)) + 100))  # farther off, chances vanish
+    return min(1.0, 2 * likeliest * (1 + float(np.cumprod((k - below) / (n - k + below + 1)).sum())))
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of two models of a dataset is better, judged by a sign test on the rows that both scored."""
+    ws = Workspace(spark, data_dir)
+
+    def build() -> DataFrame:
+        models = ws.table("models").select("model_id", "dataset_id")
+        truth = ingest.training(ws).where(F.col("task") != "clustering").select("row_id", "dataset_id", "task", F.col("label").alias("y"))
+        p = F.col("prediction")
+        latest = (ws.table("predictions").where(p.isNotNull() & ~F.isnan(p) & (F.abs(p) < float("inf"))).groupBy("model_id", "row_id")
+                  .agg(F.max(F.struct("scored_at", -p))["col2"].alias("negative")))
+        scored = latest.join(F.broadcast(models), "model_id").join(truth, ["row_id", "dataset_id"])
+        p = -F.col("negative")
+        error = F.when(F.col("task") == "regression", F.abs(F.col("y") - p)).otherwise((F.col("y") != p).cast("double"))
+        # a row meets the few models of its dataset, never other rows
+        both = scored.groupBy("dataset_id", "row_id").agg(F.sort_array(F.collect_list(F.struct("model_id", error.alias("error")))).alias("m"))
+        pairs = both.select("dataset_id", F.posexplode("m").alias("at", "left"), "m").select(
+            "dataset_id", "left", F.explode(F.slice("m", F.col("at") + 2, F.size("m"))).alias("right"))
+        counts = pairs.groupBy(F.col("left.model_id").alias("left_id"), F.col("right.model_id").alias("right_id"), "dataset_id").agg(
+            F.count("*").alias("n"), F.count_if(F.col("left.error") < F.col("right.error")).alias("n_left"),
+            F.count_if(F.col("left.error") > F.col("right.error")).alias("n_right")).collect()
+        rows = []
+        for r in counts:  # one row per pair of registered models
+            p_value = round(coin_toss_p_value(r["n_left"], r["n_right"]), 6)
+            better = r["left_id"] if r["n_left"] > r["n_right"] else r["right_id"]
+            rows.append((*r, p_value, better if p_value < 0.05 else None))
+        return spark.createDataFrame(rows, "left_id bigint, right_id bigint, dataset_id bigint, n bigint, n_left bigint, "
+                                           "n_right bigint, p_value double, better_id bigint")
+    return ws.stored("model_comparison", build)
+
+
 # Reference SQL (DuckDB, tables as views under their names) -------------------
 
 def _scored_sql(tasks: str) -> str:

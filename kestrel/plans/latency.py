@@ -2,52 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators import sampling
 from kestrel.plans import ingest
 from kestrel.plans.workspace import Workspace
 
 PERCENTILES = (50, 90, 99)
-BUCKET_MICROS = 60_000_000  # latencies are ranked minute by minute
 
 
 def _latencies(ws: Workspace) -> DataFrame:
-    """Every distinct logged prediction with its latency in microseconds."""
+    """How many distinct logged predictions of each model took how many microseconds; null for unknown rows."""
     scored = ws.table("predictions").dropDuplicates().select("model_id", "row_id", "scored_at")
     observed = ingest.current(ws).select("row_id", "observed_at", F.lit(True).alias("known"))
     micros = F.unix_micros(F.col("scored_at").cast("timestamp")) - F.unix_micros(F.col("observed_at").cast("timestamp"))
-    return scored.join(observed, "row_id", "left").select(
-        "model_id", micros.alias("micros"), F.col("known").isNull().alias("unmatched"),
-        F.floor(micros / BUCKET_MICROS).alias("bucket"))
+    return (scored.join(observed, "row_id", "left")
+            .groupBy("model_id", micros.alias("micros"), F.col("known").isNull().alias("unmatched"))
+            .agg(F.count("*").alias("rows")))
 
 
 def prediction_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, extremes, mean and exact percentiles of the seconds from observing to scoring, per model.
 
     A percentile is the smallest latency that at least so many percent do not
-    exceed. Counts per minute tell in which minute it lies, so only the rows
-    of that minute are ranked, never a model's whole log.
+    exceed. It is read off running counts per latency, so no model's log is
+    ranked in one task.
     """
     ws = Workspace(spark, data_dir)
-    rows = ws.stored("prediction_latencies", lambda: _latencies(ws))
-    totals = rows.groupBy("model_id").agg(
-        F.count("micros").alias("n"), F.count_if("unmatched").alias("n_unmatched"),
-        (F.min("micros") / 1e6).alias("min_s"), (F.avg("micros") / 1e6).alias("mean_s"), (F.max("micros") / 1e6).alias("max_s"))
-
-    model = Window.partitionBy("model_id")
-    minutes = (rows.where("micros IS NOT NULL").groupBy("model_id", "bucket").agg(F.count("*").alias("inside"))
-               .withColumn("upto", F.sum("inside").over(model.orderBy("bucket")))
-               .withColumn("n", F.sum("inside").over(model))
-               .withColumn("percent", F.explode(F.array(*map(F.lit, PERCENTILES))))
-               .withColumn("place", F.expr("(percent * n + 99) DIV 100 - (upto - inside)"))
-               .where("place BETWEEN 1 AND inside")
-               .select(F.col("model_id").alias("of_model"), F.col("bucket").alias("of_bucket"), "percent", "place"))
-    ranked = (rows.join(minutes, F.col("model_id").eqNullSafe(F.col("of_model")) & (F.col("bucket") == F.col("of_bucket")))
-              .withColumn("rank", F.row_number().over(Window.partitionBy("of_model", "percent").orderBy("micros"))))
-    picked = ranked.where("rank = place").groupBy("of_model").agg(
-        *[F.max(F.when(F.col("percent") == p, F.col("micros") / 1e6)).alias(f"p{p}_s") for p in PERCENTILES])
-    return totals.join(picked, F.col("model_id").eqNullSafe(F.col("of_model")), "left").select(
+    counts = ws.stored("prediction_latencies", lambda: _latencies(ws))
+    known = F.when(F.col("micros").isNotNull(), F.col("rows"))
+    totals = counts.groupBy("model_id").agg(
+        F.coalesce(F.sum(known), F.lit(0)).alias("n"), F.coalesce(F.sum(F.when(F.col("unmatched"), F.col("rows"))), F.lit(0)).alias("n_unmatched"),
+        (F.min("micros") / 1e6).alias("min_s"), (F.sum(F.col("micros") * known) / F.sum(known) / 1e6).alias("mean_s"),
+        (F.max("micros") / 1e6).alias("max_s"))
+    ranked = sampling.running_sums(counts.where("micros IS NOT NULL").select("model_id", "micros", "rows"), ["model_id"], "micros", ["rows"])
+    picked = ranked.join(totals.select("model_id", "n"), "model_id").groupBy("model_id").agg(
+        *[F.min(F.when(100 * F.col("cum_rows") >= p * F.col("n"), F.col("micros") / 1e6)).alias(f"p{p}_s") for p in PERCENTILES])
+    return totals.join(picked, "model_id", "left").select(
         "model_id", "n", "n_unmatched", "min_s", "mean_s", *[f"p{p}_s" for p in PERCENTILES], "max_s")
 
 
