@@ -241,9 +241,9 @@ def prediction_stream_metrics(spark: SparkSession, data_dir: str, source: str |
                           "dataset_id", F.lower(F.trim("task")).alias("task")), "dataset_id")
                       .filter(F.col("task").isin(*CLASSIFICATION_TASKS)).select("model_id"))
     stream = read_stream(spark, data_dir, "predictions", source, max_files)
-    metrics = (stream.dropDuplicates()
-               .filter(F.col("label").isNotNull() & F.col("prediction").isNotNull())
-               .join(classification, "model_id", "left_semi")
+    # only rows that count enter the state that finds repeats
+    metrics = (stream.filter(F.col("label").isNotNull() & F.col("prediction").isNotNull())
+               .join(classification, "model_id", "left_semi").dropDuplicates()
                .groupBy("model_id", F.to_date("scored_at").alias("day"))
                .agg(F.count(F.lit(1)).alias("n"),
                     F.count_if(F.col("prediction") == F.col("label")).alias("n_correct")))
