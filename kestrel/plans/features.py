@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.vectors import array_sum, dot
 from kestrel.operators import sampling, stats
 from kestrel.plans import ingest
 from kestrel.plans.workspace import Workspace
@@ -159,6 +160,52 @@ def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumn("rank", F.row_number().over(best))
 
 
+#: One row in a thousand of a normally distributed dataset lies farther out than its limit; this many deviations.
+OUTLIER_DEVIATIONS = 3.09
+
+
+def outlier_limit(m: int) -> float:
+    """Distance that one normally distributed row in a thousand exceeds in ``m`` dimensions (Wilson and Hilferty)."""
+    return float(m * (1 - 2 / (9 * m) + OUTLIER_DEVIATIONS * np.sqrt(2 / (9 * m))) ** 3) ** 0.5
+
+
+def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of every training row from its dataset's usual pattern, and whether it is an outlier.
+
+    The distance takes into account how the features vary together
+    (Mahalanobis). Constant features are left out; without an invertible
+    covariance there is no distance.
+    """
+    ws = Workspace(spark, data_dir)
+
+    def patterns() -> list:
+        matrices: dict = {}
+        for r in _covariance(ws).collect():  # one d x d matrix per dataset
+            matrices.setdefault(r["dataset_id"], {})[r["i"], r["j"]] = r["covariance"]
+        constant: dict = {}
+        for r in ingest.summary(ws).where("min = max").select("dataset_id", "feature_idx").collect():
+            constant.setdefault(r["dataset_id"], set()).add(r["feature_idx"])
+        result = []
+        for dataset, cells in matrices.items():
+            kept = [j for j in range(1 + max(j for _, j in cells)) if j not in constant.get(dataset, ())]
+            c = np.array([[cells[min(i, j), max(i, j)] for j in kept] for i in kept])
+            inverse = None
+            if kept:
+                deviation = np.sqrt(np.diag(c))
+                c = c / np.outer(deviation, deviation)
+                inverse = np.linalg.inv(c).tolist() if reciprocal_condition(c) >= SINGULAR_RCOND else None
+            result.append((dataset, kept, inverse, outlier_limit(len(kept)) if kept else None))
+        return result
+
+    table = ws.stored_rows("dataset_patterns", patterns, "dataset_id bigint, kept array<int>, inverse array<array<double>>, far double")
+    rows = ingest.scaled_training(ws).join(F.broadcast(table), "dataset_id")
+    rows = rows.withColumn("own", F.transform("kept", lambda j: F.get("z", j)))
+    square = array_sum(F.zip_with("own", "inverse", lambda x, line: x * dot(F.col("own"), line)))
+    distance = F.sqrt(F.greatest(square, F.lit(0.0)))
+    return rows.withColumn("distance", F.when(F.col("inverse").isNotNull(), distance)).select(
+        "dataset_id", "row_id", "distance", (F.col("distance") > F.col("far")).alias("outlier"))
+
+
 #: Limits beyond which requests count as drifted: shift of the mean in training deviations, and ratio of the spreads.
 DRIFT_SHIFT = 0.5
 DRIFT_SPREAD = 1.5
