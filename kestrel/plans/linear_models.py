@@ -114,27 +114,29 @@ def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
                                                F.col("margin").alias("prediction"))
 
 
-def logistic_training_rows(ws: Workspace, model_ids: dict) -> DataFrame:
-    """One copy of each training row per logistic model that trains on it."""
-    links = ws.spark.createDataFrame([(m, ds) for m, ds in model_ids.items()],
-                                     "model_id bigint, dataset_id bigint")
-    return (ingest.scaled_training(ws).join(F.broadcast(links), "dataset_id")
-            .select("model_id", "row_id", "z", "label"))
-
-
 def logistic_fits(ws: Workspace) -> dict:
+    """Fits of every batch logistic model.
+
+    Rows are kept once per dataset, in parts of a bounded number of feature
+    values; each pass joins them with the models that train on them.
+    """
     def compute():
         settings = model_settings(ws, ("logistic",))
         if not settings:
             return {}
-        rows = logistic_training_rows(ws, {m: ds for m, (ds, _) in settings.items()})
-        rows = rows.repartition(ws.spark.sparkContext.defaultParallelism).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        links = ws.spark.createDataFrame([(m, ds) for m, (ds, _) in settings.items()],
+                                         "model_id bigint, dataset_id bigint")
+        used = F.col("dataset_id").isin(sorted({ds for ds, _ in settings.values()}))
+        values = ingest.summary(ws).where(used).agg(F.sum("n")).first()[0] or 0
+        parts = max(ws.spark.sparkContext.defaultParallelism, values // linear.LOCAL_FIT_VALUES)
+        base = (ingest.scaled_training(ws).where(used).select("dataset_id", "row_id", "z", "label")
+                .repartition(parts).persist(StorageLevel.MEMORY_AND_DISK))
         try:
+            rows = base.join(F.broadcast(links), "dataset_id").select("model_id", "row_id", "z", "label")
             return linear.fit_by_size(rows, {m: s for m, (_, s) in settings.items()},
                                       linear.logistic_numpy, linear.logistic_batch)
         finally:
-            rows.unpersist()
+            base.unpersist()
     return ws.memo("logistic_fits", compute)
 
 
