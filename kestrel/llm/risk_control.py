@@ -5,11 +5,14 @@ rules share one fixed sequence of cutoffs, tried from the most lenient on with
 labelled good documents of every stratum: a cutoff is accepted while an exact
 binomial test shows that all rules together reject less than ``risk`` of good
 documents. Testing in that fixed order needs no correction between cutoffs; the
-error level is divided by the number of strata, so the bound holds in all of them.
+error level is shared by all tests, one for each stratum and one for all strata
+pooled, so that all bounds hold together.
 
 A stratum with too few good documents for any proof takes the cutoff proven on
-the good documents of all strata pooled. That guarantee is weaker: it bounds the
-false rejections among all good documents, not those within such a stratum.
+the good documents of all strata pooled. That guarantee is weaker: documents
+rejected by it are less than ``risk`` of all good documents, not of those in
+such a stratum. With those that the other strata reject, less than twice
+``risk`` of all good documents are lost.
 """
 
 from __future__ import annotations
@@ -86,8 +89,9 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
                                  sum(row["good"] for row in rows), risk, error)
         return F.lit(False) if level is None else highest > 1 - (level + 1) / LEVELS
 
+    error /= len(tallies) + 1
     rejected = exceeds(tallies, error)
     for row in tallies:
-        if rejects_less_than(risk, 0, row["good"], error / len(tallies)):  # enough for a proof of its own
-            rejected = F.when(F.col("_stratum") == row["_stratum"], exceeds([row], error / len(tallies))).otherwise(rejected)
+        if rejects_less_than(risk, 0, row["good"], error):  # enough for a proof of its own
+            rejected = F.when(F.col("_stratum") == row["_stratum"], exceeds([row], error)).otherwise(rejected)
     return measured.withColumn("kept", ~(F.col("base_failed") | rejected)).drop("_stratum")
