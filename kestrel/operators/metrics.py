@@ -69,9 +69,7 @@ def confusion_cells(scored: DataFrame, keys=("model_id",), label="label",
     counts = scored.groupBy(*keys, F.col(label).alias("actual"),
                             F.col(prediction).alias("predicted")).agg(
         F.count(F.lit(1)).alias("n"))
-    classes = (counts.select(*keys, F.col("actual").alias("c"))
-               .unionByName(counts.select(*keys, F.col("predicted").alias("c")))
-               .distinct())
+    classes = counts.select(*keys, F.explode(F.array("actual", "predicted")).alias("c")).distinct()
     grid = (classes.withColumnRenamed("c", "actual")
             .join(classes.withColumnRenamed("c", "predicted"), keys))
     return (grid.join(counts, keys + ["actual", "predicted"], "left")
