@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from kestrel.operators import metrics
+import numpy as np
+from pyspark.sql import functions as F
+
+from kestrel.functions.hashing import xxhash64_of
+from kestrel.operators import metrics, sgd
 
 
 def test_confusion_cells_need_no_union_of_counts(spark):
@@ -11,3 +15,22 @@ def test_confusion_cells_need_no_union_of_counts(spark):
     cells = metrics.confusion_cells(scored)
     assert "Union" not in cells._jdf.queryExecution().analyzed().toString()
     assert {tuple(r) for r in cells.collect()} == {(1, 0.0, 0.0, 2), (1, 0.0, 2.0, 1), (1, 2.0, 0.0, 0), (1, 2.0, 2.0, 0)}
+
+
+def test_a_shard_is_read_once_for_many_epochs(spark, monkeypatch):
+    """Rows reach a task once; every epoch then visits all of them, in the order of their hash."""
+    monkeypatch.setattr(sgd, "ROWS_READ", 3)
+    ids, visits = np.arange(10) * 7 - 20, []
+
+    class Recorder(sgd.Descent):
+        def visit(self, z, y):
+            visits.extend(y.tolist())
+
+    shard = sgd.ShardRows()
+    for part in (ids[:4], ids[4:]):
+        shard.add(part, np.zeros((len(part), 2)), part.astype(float))
+    assert shard.train(Recorder("linear", 0.1, 0.0, 1, np.zeros(2), 0.0), 3, 5, in_order=False) == 10
+    table = spark.createDataFrame([(int(i),) for i in ids], "id bigint")
+    orders = [[float(r.id) for r in table.orderBy(F.xxhash64(F.lit(epoch), "id")).collect()] for epoch in (3, 4)]
+    assert visits == orders[0] + orders[1]
+    assert xxhash64_of(3, ids).tolist() == [r[0] for r in table.select(F.xxhash64(F.lit(3), "id")).collect()]
