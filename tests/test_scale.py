@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import xxhash64_of
-from kestrel.operators import metrics, sgd
+from kestrel.operators import kmeans, metrics, sgd
 
 
 def test_confusion_cells_need_no_union_of_counts(spark):
@@ -34,3 +35,18 @@ def test_a_shard_is_read_once_for_many_epochs(spark, monkeypatch):
     orders = [[float(r.id) for r in table.orderBy(F.xxhash64(F.lit(epoch), "id")).collect()] for epoch in (3, 4)]
     assert visits == orders[0] + orders[1]
     assert xxhash64_of(3, ids).tolist() == [r[0] for r in table.select(F.xxhash64(F.lit(3), "id")).collect()]
+
+
+def test_large_kmeans_fits_equal_those_of_one_task(spark, monkeypatch):
+    """Same centroids on either path, and no starts drawn that nobody asked for."""
+    monkeypatch.setattr(kmeans, "TASKS", 4)
+    rng = np.random.default_rng(3)
+    z = np.concatenate([rng.normal(at, 0.3, (60, 2)) for at in (-3, 0, 4)])
+    rows = pd.DataFrame({"model_id": 7, "row_id": np.arange(len(z)), "z": z.tolist()})
+    settings = {7: kmeans.KMeansSettings(k=3, n_restarts=2, unused_starts=False)}
+    local = [tuple(r) for r in kmeans.local_fit(settings)(rows).itertuples(index=False)]
+    spread = kmeans.distributed_fit(kmeans.spread(spark.createDataFrame(rows)), settings)
+    assert {r[1] for r in local} == {r[1] for r in spread} == {"plusplus", "fit"}
+    for one, other in zip(sorted(local, key=lambda r: r[:4]), sorted(spread, key=lambda r: r[:4]), strict=True):
+        assert one[:4] == other[:4] and np.allclose(one[4], other[4])
+        assert one[1] != "fit" or (one[5] == other[5] and np.isclose(one[6], other[6]))
