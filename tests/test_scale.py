@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import xxhash64_of
-from kestrel.operators import kmeans, metrics, sgd
+from kestrel.operators import kmeans, metrics, neighbors, sgd
 
 
 def test_confusion_cells_need_no_union_of_counts(spark):
@@ -50,3 +50,11 @@ def test_large_kmeans_fits_equal_those_of_one_task(spark, monkeypatch):
     for one, other in zip(sorted(local, key=lambda r: r[:4]), sorted(spread, key=lambda r: r[:4]), strict=True):
         assert one[:4] == other[:4] and np.allclose(one[4], other[4])
         assert one[1] != "fit" or (one[5] == other[5] and np.isclose(one[6], other[6]))
+
+
+def test_cosine_takes_norms_once_per_row(spark):
+    rows = spark.createDataFrame([(1, 1, [3.0, 4.0]), (1, 2, [0.0, 0.0]), (1, 3, [4.0, 3.0])], "k int, id int, features array<double>")
+    pairs = neighbors.score_pairs(rows.withColumnRenamed("id", "a"), rows.withColumnRenamed("id", "b"), "cosine", ["k"], "a", "b")
+    over_join = pairs._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "zip_with" in over_join and "transform" not in over_join
+    assert {(r.a, r.b): round(r.score, 9) for r in pairs.collect() if r.a == 1} == {(1, 1): 1.0, (1, 2): 0.0, (1, 3): 0.96}
