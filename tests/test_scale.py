@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import xxhash64_of
-from kestrel.operators import kmeans, metrics, neighbors, sgd
+from kestrel.operators import cleaning, kmeans, metrics, neighbors, sgd
 
 
 def test_confusion_cells_need_no_union_of_counts(spark):
@@ -58,3 +58,14 @@ def test_cosine_takes_norms_once_per_row(spark):
     over_join = pairs._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
     assert "zip_with" in over_join and "transform" not in over_join
     assert {(r.a, r.b): round(r.score, 9) for r in pairs.collect() if r.a == 1} == {(1, 1): 1.0, (1, 2): 0.0, (1, 3): 0.96}
+
+
+def test_deliveries_are_merged_in_one_shuffle(spark):
+    """Every row id moves once and copies of a delivery count once."""
+    times = ["2024-01-01", "2024-01-03", "2024-01-03", "2024-01-02"]
+    sent = spark.createDataFrame([(1, t, float(t[-1])) for t in times] + [(2, "2024-01-01", None)], "row_id long, at string, label double")
+    current = cleaning.current_feature_rows(sent.select(
+        "row_id", F.lit(5).alias("dataset_id"), F.to_timestamp("at").alias("observed_at"), F.to_timestamp("at").alias("ingested_at"),
+        F.lit("made up for the test").alias("source"), F.array("label").alias("features"), "label"))
+    assert current._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 0
+    assert {(r.row_id, r.label, r.n_versions) for r in current.collect()} == {(1, 3.0, 3), (2, None, 1)}
