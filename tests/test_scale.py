@@ -69,3 +69,21 @@ def test_deliveries_are_merged_in_one_shuffle(spark):
         F.lit("made up for the test").alias("source"), F.array("label").alias("features"), "label"))
     assert current._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 0
     assert {(r.row_id, r.label, r.n_versions) for r in current.collect()} == {(1, 3.0, 3), (2, None, 1)}
+
+
+def test_a_search_task_holds_few_differences(monkeypatch):
+    """However many candidates a block has, the differences held at once stay bounded."""
+    held, measure = [], neighbors.block_distances
+
+    def recorded(q, c, name):
+        held.append(len(q) * c.size)
+        return measure(q, c, name)
+
+    monkeypatch.setattr(neighbors, "block_distances", recorded)
+    rng = np.random.default_rng(5)
+    z = rng.normal(size=(20_000, 10))
+    cands = pd.DataFrame({"row_id": np.arange(len(z)), "z": list(z), "label": 0.0})
+    queries = pd.DataFrame({"request_id": np.arange(40), "z": list(z[:40]), "k": 1, "distance_type": "euclidean"})
+    found = neighbors.top_k_block(queries, cands)
+    assert max(held) <= 2_000_000
+    assert found["row_id"].tolist() == found["request_id"].tolist() == list(range(40))
