@@ -87,3 +87,14 @@ def test_a_search_task_holds_few_differences(monkeypatch):
     found = neighbors.top_k_block(queries, cands)
     assert max(held) <= 2_000_000
     assert found["row_id"].tolist() == found["request_id"].tolist() == list(range(40))
+
+
+def test_approximate_search_moves_only_the_best_of_each_cell(spark):
+    """Distances are taken where a cell lies, so the pairs compared are never shuffled."""
+    def table(row: str, *more):
+        return spark.range(30).select(F.lit(1).cast("long").alias("dataset_id"), F.col("id").alias(row), F.array(F.col("id").cast("double")).alias("z"), *more)
+
+    queries, rows = table("request_id", F.lit(2).alias("k"), F.lit("manhattan").alias("distance_type")), table("row_id", F.lit(0.0).alias("label"))
+    found = neighbors.approximate_neighbors(queries, rows)
+    assert "zip_with" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.request_id for r in found.where("rank = 1 and row_id = request_id and distance = 0").collect()} == set(range(30))
