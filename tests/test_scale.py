@@ -98,3 +98,19 @@ def test_approximate_search_moves_only_the_best_of_each_cell(spark):
     found = neighbors.approximate_neighbors(queries, rows)
     assert "zip_with" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert {r.request_id for r in found.where("rank = 1 and row_id = request_id and distance = 0").collect()} == set(range(30))
+
+
+def test_hinge_training_in_blocks_equals_one_row_at_a_time():
+    """Margins taken together give the weights of the plain recurrence, also where the decay is strong."""
+    rng = np.random.default_rng(9)
+    z = rng.normal(size=(3_000, 3))
+    y = (z.sum(axis=1) + rng.normal(size=len(z)) > 0).astype(float)
+    for lr, lam in ((0.01, 0.1), (1.0, 0.5)):
+        w, b = np.zeros(3), 0.0
+        for zi, si in zip(z, np.where(y == 0, -1.0, 1.0)):
+            inside = si * (zi @ w + b) < 1.0
+            w, b = (1 - lr * lam) * w + inside * lr * si * zi, b + inside * lr * si
+        model = sgd.HingeDescent("svm", lr, lam, 1, np.zeros(3), 0.0)
+        model.visit(z, y)
+        model.end_epoch()
+        assert np.allclose(model.w, w) and np.isclose(model.b, b)
