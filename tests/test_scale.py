@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import xxhash64_of
 from kestrel.operators import cleaning, kmeans, metrics, neighbors, sgd
+from kestrel.plans import matrices
+from kestrel.plans.workspace import Workspace
 
 
 def test_confusion_cells_need_no_union_of_counts(spark):
@@ -114,3 +116,24 @@ def test_hinge_training_in_blocks_equals_one_row_at_a_time():
         model.visit(z, y)
         model.end_epoch()
         assert np.allclose(model.w, w) and np.isclose(model.b, b)
+
+
+def test_matrix_products_are_summed_where_they_arise(spark, tmp_path, monkeypatch):
+    """Nothing is shuffled after the join, however many pieces a product is cut into."""
+    monkeypatch.setattr(matrices, "CELLS_PER_PIECE", 4)
+    rng = np.random.default_rng(2)
+    a, b = rng.integers(1, 9, (7, 5)).astype(float), rng.integers(1, 9, (5, 6)).astype(float)
+    pd.DataFrame({"matrix_id": [1, 2], "n_rows": [7, 5], "n_cols": [5, 6]}).to_parquet(tmp_path / "matrices.parquet")
+    pd.DataFrame([(m, i, j, v) for m, x in ((1, a), (2, b)) for (i, j), v in np.ndenumerate(x)],
+                 columns=["matrix_id", "i", "j", "v"]).to_parquet(tmp_path / "matrix_cells.parquet")
+    plans, stored = [], Workspace.stored
+
+    def recorded(ws, name, build, *more):
+        if name == "matrix_products":
+            plans.append(build()._jdf.queryExecution().executedPlan().toString())
+        return stored(ws, name, build, *more)
+
+    monkeypatch.setattr(Workspace, "stored", recorded)
+    product = {(r.i, r.j): r.v for r in matrices.matrix_multiply(spark, str(tmp_path)).collect()}
+    assert product == {at: v for at, v in np.ndenumerate(a @ b)}
+    assert "Exchange" not in plans[0].split("SortMergeJoin")[0]
