@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -137,3 +139,15 @@ def test_matrix_products_are_summed_where_they_arise(spark, tmp_path, monkeypatc
     product = {(r.i, r.j): r.v for r in matrices.matrix_multiply(spark, str(tmp_path)).collect()}
     assert product == {at: v for at, v in np.ndenumerate(a @ b)}
     assert "Exchange" not in plans[0].split("SortMergeJoin")[0]
+
+
+def test_uniforms_of_many_rows_hold_few_digests():
+    """Beside its result, a draw over all rows of a task needs memory for a few thousand of them."""
+    ids = np.arange(200_000) * 3 - 1_000
+    tracemalloc.start()
+    u = kmeans.uniforms("kmeans:1:random:0:0", ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * u.nbytes
+    ends = [0, 4_095, 4_096, 199_999]
+    assert u[ends].tolist() == kmeans.uniforms("kmeans:1:random:0:0", ids[ends]).tolist()
