@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import xxhash64_of
-from kestrel.operators import cleaning, kmeans, metrics, neighbors, sgd
+from kestrel.operators import cleaning, kmeans, metrics, neighbors, sgd, tree
 from kestrel.plans import matrices
 from kestrel.plans.workspace import Workspace
 
@@ -151,3 +151,15 @@ def test_uniforms_of_many_rows_hold_few_digests():
     assert peak < 2 * u.nbytes
     ends = [0, 4_095, 4_096, 199_999]
     assert u[ends].tolist() == kmeans.uniforms("kmeans:1:random:0:0", ids[ends]).tolist()
+
+
+def test_split_search_bounds_the_values_of_a_task(spark, monkeypatch):
+    """However large the files are, a task counts the classes of few values."""
+    monkeypatch.setattr(tree, "VALUES_COUNTED", 20)
+    rows = spark.range(0, 100, 1, 1).select(F.lit(1).alias("k"), F.array(F.col("id") % 7.0, F.col("id") + 0.0).alias("features"),
+                                            (F.col("id") > 41).cast("double").alias("label"))
+    per_task = tree.spread(rows, ["k"])[0].groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in per_task) <= 2 * 10
+    best = tree.best_splits(rows, ["k"], 2)
+    assert "RoundRobinPartitioning" in best._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in best.select("feature_idx", "threshold", "n_left", "n_right").collect()] == [(1, 41.0, 42, 58)]
