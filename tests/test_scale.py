@@ -163,3 +163,18 @@ def test_split_search_bounds_the_values_of_a_task(spark, monkeypatch):
     best = tree.best_splits(rows, ["k"], 2)
     assert "RoundRobinPartitioning" in best._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in best.select("feature_idx", "threshold", "n_left", "n_right").collect()] == [(1, 41.0, 42, 58)]
+
+
+def test_updates_in_plain_numbers_equal_those_in_arrays(monkeypatch):
+    """Stochastic training of narrow rows takes no arrays per row and gives the same weights."""
+    rng = np.random.default_rng(5)
+    z = rng.normal(size=(2_000, 3))
+    y = (z.sum(axis=1) > 0).astype(float)
+    for kind in ("linear", "ridge", "lasso", "logistic"):
+        found = []
+        for narrow in (12, 0):
+            monkeypatch.setattr(sgd, "NARROW", narrow)
+            model = sgd.Descent(kind, 0.05, 0.1, 1, np.zeros(3), 0.0)
+            model.visit(z, y)
+            found.append([*model.w, model.b])
+        assert np.allclose(*found, rtol=1e-9)
