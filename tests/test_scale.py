@@ -165,6 +165,20 @@ def test_split_search_bounds_the_values_of_a_task(spark, monkeypatch):
     assert [tuple(r) for r in best.select("feature_idx", "threshold", "n_left", "n_right").collect()] == [(1, 41.0, 42, 58)]
 
 
+def test_small_nodes_of_a_large_tree_grow_in_tasks(spark, monkeypatch):
+    """Levels are only searched while a node is large, and the tree is the same."""
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(400, 3)).round(2), rng.integers(0, 3, 400).astype(float)
+    rows = spark.createDataFrame([(1, i, v.tolist(), float(c)) for i, (v, c) in enumerate(zip(x, y))],
+                                 "model_id bigint, row_id bigint, features array<double>, label double").repartition(3)
+    levels, search = [], tree.best_splits
+    monkeypatch.setattr(tree, "best_splits", lambda *a: levels.append(1) or search(*a))
+    monkeypatch.setattr(tree, "LOCAL_FIT_VALUES", 1_199)
+    grown = tree.grow_all(rows, {1: (6, 2)}, 3)
+    assert len(levels) == 1
+    assert sorted(grown, key=lambda n: n[1]) == sorted(tree.local_grow(1, x, y, 6, 2, 3), key=lambda n: n[1])
+
+
 def test_updates_in_plain_numbers_equal_those_in_arrays(monkeypatch):
     """Stochastic training of narrow rows takes no arrays per row and gives the same weights."""
     rng = np.random.default_rng(5)
