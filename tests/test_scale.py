@@ -6,6 +6,7 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import xxhash64_of
@@ -179,6 +180,20 @@ def test_small_nodes_of_a_large_tree_grow_in_tasks(spark, monkeypatch):
     assert sorted(grown, key=lambda n: n[1]) == sorted(tree.local_grow(1, x, y, 6, 2, 3), key=lambda n: n[1])
 
 
+def test_k_means_holds_no_object_per_row():
+    """Reading the rows of a task takes memory for their numbers only."""
+    n = 100_000
+    z = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32)), pa.array(np.arange(n) % 7.0))
+    rows = pa.table({"model_id": np.ones(n, np.int64), "row_id": np.arange(n), "z": z})
+    fit = kmeans.local_fit({1: kmeans.KMeansSettings(k=1, n_restarts=1, unused_starts=False)})
+    tracemalloc.start()
+    found = fit(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * 8 * n
+    assert found[found["kind"] == "fit"]["n_rows"].tolist() == [n]
+
+
 def test_updates_in_plain_numbers_equal_those_in_arrays(monkeypatch):
     """Stochastic training of narrow rows takes no arrays per row and gives the same weights."""
     rng = np.random.default_rng(5)
