@@ -207,3 +207,10 @@ def test_updates_in_plain_numbers_equal_those_in_arrays(monkeypatch):
             model.visit(z, y)
             found.append([*model.w, model.b])
         assert np.allclose(*found, rtol=1e-9)
+
+
+def test_split_search_repeats_no_impurity_for_a_filter(spark):
+    """A filter on the gain would move below the projections and compute every impurity once more, with all it needs."""
+    rows = spark.range(9).select(F.lit(1).alias("k"), F.array(F.col("id") + 0.0).alias("features"), (F.col("id") > 4).cast("double").alias("label"))
+    plan = tree.best_splits(rows, ["k"], 3, 9)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "round(" in line]
